@@ -142,3 +142,79 @@ def deletions(root):
             remaining.remove(acct)
             out[r["seq"]] = (acct["user_id"], None)
     return out
+
+
+MAX_PRICE = __import__("decimal").Decimal("9999999999999999.99")
+
+
+def order_items(d):
+    items = d.get("requests")
+    if not isinstance(items, list) or not items:
+        return None
+    out = []
+    for n, it in enumerate(items):
+        obj = isinstance(it, dict)
+        out.append({
+            "item_no": n,
+            "id_present": obj and "id" in it,
+            "quantity_present": obj and "quantity" in it,
+            "product_id": it["id"] if obj and is_int(it.get("id")) else None,
+            "quantity": it["quantity"] if obj and is_int(it.get("quantity")) else None,
+        })
+    return out
+
+
+def order_checks(root):
+    """seq -> (item rows, body error, first item error, total) for order requests."""
+    prices = {p["product_id"]: p["price"] for p in load(root, "products")}
+    out = {}
+    for r in distinct_log(root, {"order"}):
+        d = body(r)
+        items = order_items(d)
+        err = item_err = None
+        total = None
+        if items is None:
+            err = "Field requests is missing."
+        else:
+            total = 0
+            for it in items:
+                n = it["item_no"]
+                e = None
+                if not it["id_present"]:
+                    e = f"Product id is missing for request number {n}."
+                elif not it["quantity_present"]:
+                    e = f"Product quantity is missing for request number {n}."
+                elif it["product_id"] is None:
+                    e = f"Invalid product id for request number {n}."
+                elif it["quantity"] is None:
+                    e = f"Invalid product quantity for request number {n}."
+                elif it["product_id"] not in prices:
+                    e = f"Invalid product for request number {n}."
+                if e and item_err is None:
+                    item_err = e
+                if it["product_id"] in prices and it["quantity"] is not None:
+                    total += prices[it["product_id"]] * it["quantity"]
+            err = item_err
+            if err is None:
+                a = d.get("address")
+                if not isinstance(a, str) or a == "":
+                    err = "Field address is missing."
+                elif not valid_address(a):
+                    err = "Invalid address."
+        out[r["seq"]] = (r, items, err, item_err, total)
+    return out
+
+
+def place_orders(root):
+    max_id = max(o["order_id"] for o in load(root, "store_orders"))
+    out = {}
+    for seq, (r, items, err, item_err, total) in sorted(order_checks(root).items()):
+        e = token_error(dict(r, kind="order")) or err
+        if e is None and total > MAX_PRICE:
+            e = "Order total out of range."
+        if e is None:
+            max_id += 1
+            out[seq] = (max_id, total, None)
+        else:
+            out[seq] = (None, None, e)
+    return out
