@@ -218,3 +218,71 @@ def place_orders(root):
         else:
             out[seq] = (None, None, e)
     return out
+
+
+KEY_ERR = {"missing_keys": "Missing keys.", "missing_passphrase": "Missing passphrase.",
+           "undecryptable": "Invalid credentials."}
+
+
+def commands(root, kinds=("pay", "pick_up_order", "delivered")):
+    out = []
+    for r in distinct_log(root, set(kinds)):
+        d = body(r)
+        out.append(dict(
+            seq=r["seq"], kind=r["kind"], key_check=r["key_check"],
+            id_present="id" in d and d["id"] != "",
+            order_id=d["id"] if is_int(d.get("id")) else None,
+            address=d["address"] if isinstance(d.get("address"), str) else None,
+        ))
+    return out
+
+
+def judge(c, state):
+    if not c["id_present"]:
+        return "Missing order id."
+    if c["order_id"] is None or c["order_id"] not in state:
+        return "Invalid order id."
+    status, paid = state[c["order_id"]][:2]
+    kind = c["kind"]
+    if kind == "pick_up_order" and status != "CREATED" or kind == "delivered" and status != "PENDING":
+        return "Invalid order id."
+    if kind == "pick_up_order":
+        if not c["address"]:
+            return "Missing address."
+        if not valid_address(c["address"]):
+            return "Invalid address."
+        return None if paid else "Transfer not complete."
+    k = c["key_check"]
+    if k in KEY_ERR:
+        return KEY_ERR[k]
+    if k == "malformed":
+        return "Invalid credentials." if kind == "pay" else "Invalid customer account."
+    if kind == "pay":
+        return "Transfer already complete." if paid else None
+    return None if paid else "Transfer not complete."
+
+
+def stored_state(root):
+    esc = {e["order_id"]: e for e in load(root, "escrows")}
+    return {o["order_id"]: [o["status"], bool(esc[o["order_id"]]["paid"]) if o["order_id"] in esc
+                            and esc[o["order_id"]]["paid"] is not None else False,
+                            esc.get(o["order_id"], {}).get("courier_address")]
+            for o in load(root, "store_orders")}
+
+
+def replay(root, kinds=("pay", "pick_up_order", "delivered")):
+    state = stored_state(root)
+    out = {}
+    for c in commands(root, kinds):
+        err = judge(c, state)
+        out[c["seq"]] = (c["order_id"], c["kind"], err)
+        if err is None:
+            s = state[c["order_id"]]
+            if c["kind"] == "pay":
+                s[1] = True
+            elif c["kind"] == "pick_up_order":
+                s[0] = "PENDING"
+                s[2] = c["address"]
+            else:
+                s[0] = "COMPLETE"
+    return out, state
