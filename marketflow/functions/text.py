@@ -20,9 +20,11 @@ PRICE_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # One field of a headerless CSV line (comma separator, double-quote quoting,
 # doubled quotes inside): a quoted field, possibly unterminated or followed by
-# literal text up to the next comma, or an unquoted field. `\G` chains each
-# match to the end of the previous one, so the fields tile the whole line.
-CSV_FIELD_PATTERN = r'\G(?:^|,)("(?:[^"]|"")*(?:"[^,]*)?|[^,"][^,]*|)'
+# literal text up to the next comma, or an unquoted field. The line is read
+# with a leading comma so every field is matched together with the comma
+# before it (no empty matches), and `\G` chains each match to the end of the
+# previous one, so the fields tile the whole line.
+CSV_FIELD_PATTERN = r'\G,("(?:[^"]|"")*(?:"[^,]*)?|[^,"][^,]*|)'
 
 
 def like_contains_pattern(term: str) -> str:
@@ -87,14 +89,14 @@ def csv_fields(line: Column) -> Column:
     Quoted fields lose their quotes, doubled quotes become one, and text after
     a closing quote is kept literally, as common CSV readers do.
     """
-    raw = F.regexp_extract_all(line, F.lit(CSV_FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD_PATTERN), 1)
     unquoted = F.transform(
         raw,
         lambda f: F.when(
             f.startswith('"'),
             F.concat(
-                F.replace(F.regexp_extract(f, r'^"((?:[^"]|"")*)', 1), F.lit('""'), F.lit('"')),
-                F.regexp_extract(f, r'^"(?:[^"]|"")*"(.*)$', 1),
+                F.replace(F.regexp_extract(f, r'^"((?:[^"]|"")*+)', 1), F.lit('""'), F.lit('"')),
+                F.regexp_extract(f, r'^"(?:[^"]|"")*+"(.*)$', 1),
             ),
         ).otherwise(f),
     )

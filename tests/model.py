@@ -286,3 +286,64 @@ def replay(root, kinds=("pay", "pick_up_order", "delivered")):
             else:
                 s[0] = "COMPLETE"
     return out, state
+
+
+PRICE = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
+
+
+def csv_fields(line):
+    import csv
+    rows = list(csv.reader([line]))
+    return rows[0] if rows else []
+
+
+def price_of(text):
+    import decimal
+    t = text.strip(" ")
+    if not PRICE.fullmatch(t):
+        return None
+    d = decimal.Decimal(t)
+    if d > MAX_PRICE:
+        return None
+    v = d.quantize(decimal.Decimal("0.01"), rounding=decimal.ROUND_HALF_UP)
+    return v if 0 < v <= MAX_PRICE else None
+
+
+def upload_lines(root):
+    seen = {}
+    for r in load(root, "catalog_uploads"):
+        seen.setdefault((r["file"], r["line_no"]), r)
+    return [seen[k] for k in sorted(seen, key=lambda k: (seen[k]["uploaded_at"], k[0], k[1]))]
+
+
+def check_lines(root, stored_names=None):
+    names = stored_names if stored_names is not None else {p["name"].lower() for p in load(root, "products")}
+    out = {}
+    for r in upload_lines(root):
+        f = csv_fields(r["line"])
+        n = r["line_no"]
+        if len(f) != 3:
+            err = f"Incorrect number of values on line {n}."
+        elif price_of(f[2]) is None:
+            err = f"Incorrect price on line {n}."
+        elif f[1].lower() in names:
+            err = f"Product {f[1]} already exists."
+        else:
+            err = None
+        out[(r["file"], n)] = (r, f, err)
+    return out
+
+
+def import_catalog(root):
+    checked = check_lines(root)
+    failed = {k[0] for k, v in checked.items() if v[2] is not None}
+    files = {}
+    for (file, n), (r, f, err) in sorted(checked.items(), key=lambda kv: kv[0][1]):
+        e, p, l = files.get(file, (None, 0, 0))
+        if err is not None and e is None:
+            e = err
+        if file not in failed:
+            p += 1
+            l += len(f[0].split("|"))
+        files[file] = (e, p, l)
+    return files
