@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketflow.functions.ranking import keyed_running_sums
 from marketflow.functions.text import escrow_amount
 
 COMPLETE = "COMPLETE"
@@ -143,3 +144,71 @@ SELECT o.order_id, CAST(FLOOR(o.price) AS BIGINT) AS expected_amount, e.amount A
 FROM store_orders o LEFT JOIN escrows e ON e.order_id = o.order_id
 WHERE e.order_id IS NULL OR e.amount IS DISTINCT FROM CAST(FLOOR(o.price) AS BIGINT)
 """
+
+
+def answer_status_requests(status_requests: DataFrame, store_orders: DataFrame) -> DataFrame:
+    """For each status request, the caller's orders created at or before the
+    request time: how many, how many per status and their total price.
+
+    This is an as-of join per customer. Orders and requests are merged into
+    one event stream per customer ordered by time (orders first at equal
+    times), and running counts are taken with skew-safe keyed running sums,
+    so a bulk customer's orders are never paired with each of its requests.
+    """
+    zero = F.lit(0).cast("bigint")
+    orders = store_orders.where(F.col("customer").isNotNull() & F.col("created_at").isNotNull()).select(
+        F.col("customer").alias("who"),
+        F.col("created_at").alias("t"),
+        F.lit(0).alias("kind_order"),
+        F.col("order_id").alias("tie"),
+        F.lit(None).cast("bigint").alias("seq"),
+        F.lit(1).cast("bigint").alias("n"),
+        F.when(F.col("status") == F.lit("CREATED"), 1).otherwise(0).cast("bigint").alias("n_created"),
+        F.when(F.col("status") == F.lit("PENDING"), 1).otherwise(0).cast("bigint").alias("n_pending"),
+        F.when(F.col("status") == F.lit(COMPLETE), 1).otherwise(0).cast("bigint").alias("n_complete"),
+        F.coalesce(F.col("price"), F.lit(0).cast("decimal(18,2)")).cast("decimal(38,2)").alias("amount"),
+    )
+    asks = status_requests.where(F.col("actor").isNotNull() & F.col("ts").isNotNull()).select(
+        F.col("actor").alias("who"),
+        F.col("ts").alias("t"),
+        F.lit(1).alias("kind_order"),
+        F.col("seq").alias("tie"),
+        F.col("seq"),
+        zero.alias("n"),
+        zero.alias("n_created"),
+        zero.alias("n_pending"),
+        zero.alias("n_complete"),
+        F.lit(0).cast("decimal(38,2)").alias("amount"),
+    )
+    events = orders.unionByName(asks)
+    values = {f"run_{c}": F.col(c) for c in ("n", "n_created", "n_pending", "n_complete", "amount")}
+    running = keyed_running_sums(
+        events, "who", [F.col("t").asc(), F.col("kind_order").asc(), F.col("tie").asc()], values
+    )
+    answered = running.where(F.col("kind_order") == F.lit(1)).select(
+        "seq",
+        F.col("run_n").cast("bigint").alias("orders"),
+        F.col("run_n_created").cast("bigint").alias("created"),
+        F.col("run_n_pending").cast("bigint").alias("pending"),
+        F.col("run_n_complete").cast("bigint").alias("complete"),
+        F.col("run_amount").cast("decimal(38,2)").alias("total"),
+    )
+    # Requests whose time is null still get a row, with nothing counted.
+    unanswerable = status_requests.where(F.col("actor").isNotNull() & F.col("ts").isNull()).select(
+        "seq", zero.alias("orders"), zero.alias("created"), zero.alias("pending"), zero.alias("complete"),
+        F.lit(0).cast("decimal(38,2)").alias("total"),
+    )
+    return answered.unionByName(unanswerable)
+
+
+ANSWER_STATUS_REQUESTS_SQL = """
+WITH r AS (SELECT DISTINCT seq, ts, actor FROM request_log WHERE kind = 'status' AND actor IS NOT NULL)
+SELECT r.seq,
+       CAST(COUNT(o.order_id) AS BIGINT) AS orders,
+       CAST(COUNT(o.order_id) FILTER (WHERE o.status = 'CREATED') AS BIGINT) AS created,
+       CAST(COUNT(o.order_id) FILTER (WHERE o.status = 'PENDING') AS BIGINT) AS pending,
+       CAST(COUNT(o.order_id) FILTER (WHERE o.status = 'COMPLETE') AS BIGINT) AS complete,
+       CAST(COALESCE(SUM(o.price), 0) AS DECIMAL(38,2)) AS total
+FROM r LEFT JOIN store_orders o ON o.customer = r.actor AND o.created_at <= r.ts
+GROUP BY r.seq
+"""

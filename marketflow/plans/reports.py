@@ -148,3 +148,10 @@ def escrow_amount_audit(spark: SparkSession, root: str) -> DataFrame:
     return orders_view.escrow_amount_audit(
         read_table(spark, root, "store_orders"), read_table(spark, root, "escrows")
     )
+
+
+def answer_status_requests(spark: SparkSession, root: str) -> DataFrame:
+    from marketflow.sources.requests import distinct_requests
+
+    asks = distinct_requests(read_table(spark, root, "request_log"), ["status"])
+    return orders_view.answer_status_requests(asks, read_table(spark, root, "store_orders"))

@@ -25,6 +25,7 @@ CASES = [
     (reports.settle_escrows, orders_view.SETTLE_ESCROWS_SQL),
     (reports.courier_payouts, orders_view.COURIER_PAYOUTS_SQL),
     (reports.escrow_amount_audit, orders_view.ESCROW_AMOUNT_AUDIT_SQL),
+    (reports.answer_status_requests, orders_view.ANSWER_STATUS_REQUESTS_SQL),
 ]
 
 
