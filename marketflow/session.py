@@ -50,7 +50,6 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder to write to")
         # A local session runs on one machine, so a fresh local folder is shared by all its tasks.
         root = tempfile.mkdtemp(prefix="marketflow-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
