@@ -85,3 +85,22 @@ class Store:
 
 def load_store(spark: SparkSession, root: str) -> Store:
     return Store(**{name: read_table(spark, root, name) for name in STATE_TABLES})
+
+
+def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read a table as a stream of its Parquet files.
+
+    A table stored as a folder streams that folder, picking up files as they
+    are added; a table stored as one file streams its parent folder filtered
+    to that file name, since a file stream needs a folder.
+    """
+    path = table_path(root, name)
+    reader = spark.readStream.schema(schema_of(name))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    files = spark.read.parquet(path).inputFiles()
+    is_single_file = len(files) == 1 and files[0].rstrip("/").endswith("/" + path.rstrip("/").split("/")[-1])
+    if is_single_file:
+        parent, base = path.rstrip("/").rsplit("/", 1)
+        return reader.option("pathGlobFilter", base).parquet(parent)
+    return reader.parquet(path)
