@@ -152,14 +152,21 @@ def contract_address(order_id: Column) -> Column:
 
 
 def place_orders(
-    log: DataFrame, products: DataFrame, store_orders: DataFrame, order_lines: DataFrame, owner: str | None
+    log: DataFrame,
+    products: DataFrame,
+    store_orders: DataFrame | None,
+    order_lines: DataFrame | None,
+    owner: str | None,
+    max_order_id: int | None = None,
+    max_line_id: int | None = None,
 ) -> dict[str, DataFrame]:
     """Turn every order request into a new order or its first error.
 
     Returns 'outcomes' (seq, order_id, price, error) and the rows to append:
     'orders' (CREATED, created at the request time, for the caller), 'lines'
     (one per item, repeats kept) and 'escrows' (unpaid, no courier).
-    Accepted requests get order ids after the stored maximum in seq order.
+    Accepted requests get order ids after the stored maximum in seq order;
+    `max_order_id` and `max_line_id`, when given, replace the stored maxima.
     """
     s = request_summaries(log, products)
     too_big = F.col("total") > F.lit(MAX_PRICE).cast("decimal(38,2)")
@@ -170,7 +177,7 @@ def place_orders(
     )
     judged = s.withColumn("error", error)
     accepted = judged.where(F.col("error").isNull())
-    max_order = store_orders.agg(F.max("order_id")).first()[0] or 0
+    max_order = max_order_id if max_order_id is not None else store_orders.agg(F.max("order_id")).first()[0] or 0
     numbered = number_rows(accepted.select("seq", "ts", "actor", "address", "total"), [F.col("seq").asc()], "order_id", max_order + 1)
     numbered = numbered.withColumn("price", F.col("total").cast("decimal(18,2)"))
     outcomes = judged.select("seq", "error").join(numbered.select("seq", "order_id", "price"), "seq", "left")
@@ -182,7 +189,7 @@ def place_orders(
         F.col("actor").alias("customer"),
         contract_address(F.col("order_id")).alias("contract_address"),
     )
-    max_line = order_lines.agg(F.max("line_id")).first()[0] or 0
+    max_line = max_line_id if max_line_id is not None else order_lines.agg(F.max("line_id")).first()[0] or 0
     items = parse_order_requests(log).join(numbered.select("seq", "order_id"), "seq")
     new_lines = number_rows(
         items, [F.col("seq").asc(), F.col("item_no").asc()], "line_id", max_line + 1

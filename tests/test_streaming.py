@@ -61,3 +61,51 @@ def test_load_store_tables_counts_and_schema_check(spark):
         raise AssertionError("a retyped column must fail")
     except TableSchemaError:
         pass
+
+
+def _split_log(spark, root, src, parts=3):
+    log = spark.read.parquet(f"{root}/request_log.parquet")
+    lo, hi = log.agg(F.min("seq"), F.max("seq")).first()
+    step = (hi - lo) // parts + 1
+    # The test writes the log as files of rising seq ranges, arriving in turn.
+    return [log.where((F.col("seq") >= lo + i * step) & (F.col("seq") < lo + (i + 1) * step)) for i in range(parts)]
+
+
+def test_lifecycle_stream_survives_restart(spark):
+    import model
+    from marketflow.streaming import commands
+
+    root = scale_dir("odd")
+    work = tempfile.mkdtemp(prefix="mf-stream-", dir="/tmp")
+    src = os.path.join(work, "log")
+    pieces = _split_log(spark, root, src)
+    orders = spark.read.parquet(f"{root}/store_orders.parquet")
+    escrows = spark.read.parquet(f"{root}/escrows.parquet")
+    base, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
+    schema = spark.read.parquet(f"{root}/request_log.parquet").schema
+
+    def stream():
+        return spark.readStream.schema(schema).option("recursiveFileLookup", "true").option(
+            "maxFilesPerTrigger", 1).parquet(src)
+
+    for i in range(2):
+        pieces[i].write.parquet(os.path.join(src, f"part{i}"))
+    commands.start_lifecycle_stream(spark, stream(), orders, escrows, base, ckpt).awaitTermination()
+    pieces[2].write.parquet(os.path.join(src, "part2"))
+    commands.start_lifecycle_stream(spark, stream(), orders, escrows, base, ckpt).awaitTermination()
+    got = {r.seq: (r.order_id, r.kind, r.error) for r in commands.lifecycle_outcomes(spark, base).collect()}
+    want, final = model.replay(root)
+    assert got == want
+    final_orders, _ = commands.final_lifecycle_state(spark, base, orders, escrows)
+    assert {r.order_id: r.status for r in final_orders.collect()} == {k: v[0] for k, v in final.items()}
+
+
+def test_order_stream_matches_batch(spark):
+    import model
+    from marketflow.streaming import commands
+
+    root = scale_dir("sf0.001")
+    got = {r.seq: (r.order_id, r.price, r.error) for r in commands.stream_order_intake(spark, root).collect()}
+    assert got == model.place_orders(root)
+    got = {r.seq: (r.order_id, r.kind, r.error) for r in commands.stream_lifecycle(spark, root).collect()}
+    assert got == model.replay(root)[0]
