@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from marketflow.functions.ranking import number_rows
 from marketflow.functions.text import csv_fields, parse_price, split_categories
+from marketflow.session import checkpoint_root
 
 UPLOAD_ORDER = ["uploaded_at", "file", "line_no"]
 
@@ -138,19 +139,84 @@ def assign_product_ids(accepted: DataFrame, max_product_id: int) -> DataFrame:
     ).select("file", "line_no", "product_id", "name", "price")
 
 
+def taken_by_earlier_files(checked: DataFrame) -> DataFrame:
+    """Line errors as if files were imported one at a time in upload order:
+    a name also counts as taken when an earlier accepted file added it.
+
+    A file is accepted when it has no error of its own and none of its names
+    (ignoring case) appears in an earlier accepted file. This is decided in
+    rounds: per name, the earliest accepted and the earliest undecided
+    candidate file are found by grouped minimums (never by pairing files
+    that share a name); a candidate with an earlier accepted file on one of
+    its names is rejected, and one with no earlier undecided candidate on
+    any of its names is accepted. The earliest undecided file is always
+    decided, so the rounds end; in practice one or two suffice.
+    """
+    checkpoint_root(checked.sparkSession)
+    fkey = F.struct("uploaded_at", "file")
+    lines = checked.withColumn("fkey", fkey).withColumn("name_key", F.lower(F.col("name")))
+    bad_files = lines.where(F.col("error").isNotNull()).select("file").distinct()
+    candidates = lines.join(bad_files, "file", "left_anti")
+    names = candidates.select("file", "fkey", "name_key").distinct()
+    state = candidates.select("file", "fkey").distinct().withColumn("state", F.lit(0))
+    while True:
+        state = state.checkpoint(eager=True)
+        if state.where(F.col("state") == F.lit(0)).limit(1).count() == 0:
+            break
+        tagged = names.join(state.select("file", "state"), "file")
+        per_name = tagged.groupBy("name_key").agg(
+            F.min(F.when(F.col("state") == F.lit(1), F.col("fkey"))).alias("first_accepted"),
+            F.min(F.when(F.col("state") == F.lit(0), F.col("fkey"))).alias("first_open"),
+        )
+        verdict = (
+            names.join(per_name, "name_key")
+            .groupBy("file")
+            .agg(
+                F.max(F.coalesce(F.col("first_accepted") < F.col("fkey"), F.lit(False))).alias("blocked_by_accepted"),
+                F.max(F.coalesce(F.col("first_open") < F.col("fkey"), F.lit(False))).alias("waits"),
+            )
+        )
+        state = state.join(verdict, "file", "left").select(
+            "file",
+            "fkey",
+            F.when(F.col("state") != F.lit(0), F.col("state"))
+            .when(F.coalesce(F.col("blocked_by_accepted"), F.lit(False)), F.lit(2))
+            .when(~F.coalesce(F.col("waits"), F.lit(False)), F.lit(1))
+            .otherwise(F.lit(0))
+            .alias("state"),
+        )
+    accepted_names = (
+        names.join(state.where(F.col("state") == F.lit(1)).select("file"), "file")
+        .groupBy("name_key")
+        .agg(F.min("fkey").alias("first_accepted"))
+    )
+    judged = lines.join(accepted_names, "name_key", "left")
+    taken_earlier = F.coalesce(F.col("first_accepted") < F.col("fkey"), F.lit(False))
+    error = F.coalesce(
+        F.col("error"),
+        F.when(taken_earlier, F.format_string("Product %s already exists.", F.col("name"))),
+    )
+    return judged.withColumn("error", error).select(*checked.columns)
+
+
 def import_catalog(
     uploads: DataFrame,
     products: DataFrame,
     categories: DataFrame,
     max_ids: dict[str, int],
+    one_file_at_a_time: bool = False,
 ) -> dict[str, DataFrame]:
     """Validate every file as a whole and build the rows an import appends.
 
     `max_ids` holds the stored maxima of product_id, category_id and link_id.
-    Returns 'files' (file, error, new_products, new_links) and the rows to
-    append: 'products', 'categories' and 'links'.
+    Files are checked against the stored products only, unless
+    `one_file_at_a_time`, when names added by earlier accepted files are
+    taken too. Returns 'files' (file, error, new_products, new_links) and the
+    rows to append: 'products', 'categories' and 'links'.
     """
     checked = validate_catalog_lines(parse_catalog_lines(uploads), products)
+    if one_file_at_a_time:
+        checked = taken_by_earlier_files(checked)
     accepted = accepted_lines(checked)
     pieces = accepted_pieces(accepted, categories)
     new_products = assign_product_ids(accepted, max_ids["product_id"])

@@ -347,3 +347,35 @@ def import_catalog(root):
             l += len(f[0].split("|"))
         files[file] = (e, p, l)
     return files
+
+
+def import_one_file_at_a_time(root):
+    names = {p["name"].lower() for p in load(root, "products")}
+    lines = upload_lines(root)
+    files = []
+    for r in lines:
+        if r["file"] not in files:
+            files.append(r["file"])
+    out = {}
+    for file in files:
+        rows = sorted((r for r in lines if r["file"] == file), key=lambda r: r["line_no"])
+        err = None
+        for r in rows:
+            f = csv_fields(r["line"])
+            n = r["line_no"]
+            if len(f) != 3:
+                e = f"Incorrect number of values on line {n}."
+            elif price_of(f[2]) is None:
+                e = f"Incorrect price on line {n}."
+            elif f[1].lower() in names:
+                e = f"Product {f[1]} already exists."
+            else:
+                e = None
+            if e:
+                err = e
+                break
+        if err is None:
+            for r in rows:
+                names.add(csv_fields(r["line"])[1].lower())
+        out[file] = (err, 0 if err else len(rows))
+    return out

@@ -95,3 +95,28 @@ def test_price_rules(spark):
     df = spark.createDataFrame([(c,) for c in cases], "t STRING")
     got = {r.t: r.p for r in df.select("t", parse_price(F.col("t")).alias("p")).collect()}
     assert got == {c: model.price_of(c) for c in cases}
+
+
+def test_one_file_at_a_time_rejects_names_of_earlier_files(spark):
+    import datetime
+    from marketflow.operators import catalog as ops
+
+    t = datetime.datetime(2025, 1, 1)
+    # Made-up uploads: b.csv repeats a name added by a.csv; c.csv would repeat
+    # one of b.csv, which is rejected, so c.csv is accepted; d.csv is bad itself.
+    uploads = spark.createDataFrame([
+        ("a.csv", 0, "Tools,Hammer,1.00", t),
+        ("b.csv", 0, "Tools,Saw,2.00", t + datetime.timedelta(1)),
+        ("b.csv", 1, "Tools,HAMMER,2.00", t + datetime.timedelta(1)),
+        ("c.csv", 0, "Tools,saw,3.00", t + datetime.timedelta(2)),
+        ("d.csv", 0, "Tools,Drill", t + datetime.timedelta(3)),
+    ], "file STRING, line_no BIGINT, line STRING, uploaded_at TIMESTAMP_NTZ")
+    products = spark.createDataFrame([(1, "Nail", None)], "product_id BIGINT, name STRING, price DECIMAL(18,2)")
+    categories = spark.createDataFrame([(1, "tools")], "category_id BIGINT, name STRING")
+    maxima = {"product_id": 1, "category_id": 1, "link_id": 0}
+    r = ops.import_catalog(uploads, products, categories, maxima, one_file_at_a_time=True)
+    got = {x.file: (x.error, x.new_products) for x in r["files"].collect()}
+    assert got == {"a.csv": (None, 1), "b.csv": ("Product HAMMER already exists.", 0),
+                   "c.csv": (None, 1), "d.csv": ("Incorrect number of values on line 0.", 0)}
+    assert sorted((x.product_id, x.name) for x in r["products"].collect()) == [(2, "Hammer"), (3, "saw")]
+    assert r["categories"].count() == 0

@@ -1,4 +1,6 @@
 import os
+
+import pytest
 import tempfile
 
 from pyspark.sql import functions as F
@@ -109,3 +111,13 @@ def test_order_stream_matches_batch(spark):
     assert got == model.place_orders(root)
     got = {r.seq: (r.order_id, r.kind, r.error) for r in commands.stream_lifecycle(spark, root).collect()}
     assert got == model.replay(root)[0]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd", "sf0.01"])
+def test_catalog_stream_imports_files_in_order(spark, scale):
+    import model
+    from marketflow.streaming import catalog as stream_catalog
+
+    root = scale_dir(scale)
+    got = {r.file: (r.error, r.new_products) for r in stream_catalog.stream_catalog_uploads(spark, root).collect()}
+    assert got == model.import_one_file_at_a_time(root)
