@@ -15,10 +15,16 @@ from marketflow.functions.json import body_object
 
 
 def distinct_requests(log: DataFrame, kinds: list[str] | tuple[str, ...] | None = None) -> DataFrame:
-    """One row per distinct seq, optionally only of the given kinds."""
+    """One row per distinct seq, optionally only of the given kinds.
+
+    Redelivered copies are identical in every column, so a plain `distinct`
+    removes them exactly; unlike de-duplicating on `seq` alone (which keeps
+    the first of each string column and so needs a sort-based aggregate) it
+    runs as a hash aggregate with map-side partial de-duplication.
+    """
     if kinds is not None:
         log = log.where(F.col("kind").isin(list(kinds)))
-    return log.where(F.col("seq").isNotNull()).dropDuplicates(["seq"])
+    return log.where(F.col("seq").isNotNull()).distinct()
 
 
 def with_body(requests: DataFrame) -> DataFrame:

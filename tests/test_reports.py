@@ -147,3 +147,34 @@ def test_search_terms(spark):
     assert names(search.search_products_in_category(categories, links, products, "", "tool")) == ["Hammer", "hammer"]
     got = {r.name: r.categories for r in search.search_catalog(categories, links, products, "", "").collect()}
     assert got == {"Hammer": ["Tools"], "hammer": ["Tools"], "Rake": ["Garden"], "Lone": []}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_order_history_matches_python(spark, scale):
+    import model
+
+    root = scale_dir(scale)
+    products = {p["product_id"]: p for p in model.load(root, "products")}
+    cats = {c["category_id"]: c["name"] for c in model.load(root, "categories")}
+    lists = {}
+    for link in model.load(root, "product_categories"):
+        if link["category_id"] in cats:
+            lists.setdefault(link["product_id"], set()).add(cats[link["category_id"]])
+    lines = {}
+    for l in sorted(model.load(root, "order_lines"), key=lambda l: l["line_id"]):
+        if l["product_id"] in products:
+            lines.setdefault(l["order_id"], []).append(l)
+    want = {}
+    for o in model.load(root, "store_orders"):
+        items = tuple(
+            (tuple(sorted(lists.get(l["product_id"], ()))), products[l["product_id"]]["name"],
+             products[l["product_id"]]["price"], l["quantity"])
+            for l in lines.get(o["order_id"], [])
+        )
+        ts = o["created_at"].strftime("%Y-%m-%d %H:%M:%S") if o["created_at"] else None
+        want[o["order_id"]] = (o["customer"], items, o["price"], o["status"], ts)
+    got = {}
+    for r in reports.order_history(spark, root).collect():
+        items = tuple((tuple(p.categories), p.name, p.price, p.quantity) for p in r.products)
+        got[r.order_id] = (r.customer, items, r.price, r.status, r.timestamp)
+    assert got == want
