@@ -178,3 +178,12 @@ def test_order_history_matches_python(spark, scale):
         items = tuple((tuple(p.categories), p.name, p.price, p.quantity) for p in r.products)
         got[r.order_id] = (r.customer, items, r.price, r.status, r.timestamp)
     assert got == want
+
+
+def test_sql_over_views_equals_dataframe_form(spark):
+    from marketflow.sources.tables import load_store
+    from marketflow.sources.views import CATEGORY_RANKING_SQL, sql_over_views
+
+    root = scale_dir("odd")
+    got = rows_of_df(sql_over_views(spark, load_store(spark, root), CATEGORY_RANKING_SQL))
+    assert got == rows_of_df(reports.category_sales(spark, root))
