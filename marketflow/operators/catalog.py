@@ -254,6 +254,7 @@ def import_catalog(
     )
     return {
         "files": report,
+        "product_lines": new_products,
         "products": new_products.select("product_id", "name", "price"),
         "categories": new_cats.select("category_id", "name"),
         "links": links,

@@ -46,10 +46,18 @@ def _item_message(text: str, item_no: Column) -> Column:
 
 
 def checked_items(log: DataFrame, products: DataFrame) -> DataFrame:
-    """Items with their catalog price and the first rule each breaks."""
-    items = parse_order_requests(log).join(
-        products.select("product_id", F.col("price").alias("unit_price")), "product_id", "left"
-    )
+    """Items with their catalog price and the first rule each breaks.
+
+    When `products` carries `available_from` (the seq of the request that
+    added a product), a product only exists for requests after it."""
+    cols = ["product_id", F.col("price").alias("unit_price")]
+    if "available_from" in products.columns:
+        cols.append("available_from")
+    items = parse_order_requests(log).join(products.select(*cols), "product_id", "left")
+    if "available_from" in products.columns:
+        items = items.withColumn(
+            "unit_price", F.when(F.col("available_from") < F.col("seq"), F.col("unit_price"))
+        ).drop("available_from")
     n = F.col("item_no")
     error = (
         F.when(~F.col("id_present"), _item_message("Product id is missing", n))

@@ -379,3 +379,134 @@ def import_one_file_at_a_time(root):
                 names.add(csv_fields(r["line"])[1].lower())
         out[file] = (err, 0 if err else len(rows))
     return out
+
+
+def process_log(root):
+    """Every request in seq order against one mutable store."""
+    accounts = sorted(load(root, "accounts"), key=lambda a: a["user_id"])
+    next_user = max(a["user_id"] for a in accounts) + 1
+    products = {p["product_id"]: p for p in load(root, "products")}
+    names = {p["name"].lower() for p in products.values()}
+    next_product = max(products) + 1
+    uploads = {}
+    for r in upload_lines(root):
+        uploads.setdefault(r["file"], []).append(r)
+    state = stored_state(root)
+    next_order = max(o["order_id"] for o in load(root, "store_orders")) + 1
+    cmds = {c["seq"]: c for c in commands(root)}
+    out = {}
+    for r in distinct_log(root):
+        kind, seq, d = r["kind"], r["seq"], body(r)
+        auth = token_error(r)
+        if kind in ("register_customer", "register_courier"):
+            err = next((f"Field {f} is missing." for f in ("forename", "surname", "email", "password") if missing(d, f)), None)
+            if err is None and not valid_email(d["email"]):
+                err = "Invalid email."
+            if err is None and len(d["password"]) < 8:
+                err = "Invalid password."
+            if err is None and any(a["email"] == d["email"] for a in accounts):
+                err = "Email already exists."
+            ref = None
+            if err is None:
+                ref = next_user
+                next_user += 1
+                accounts.append(dict(user_id=ref, email=d["email"], credential=string_or_none(d, "credential")))
+            out[seq] = (kind, err, ref)
+        elif kind == "delete":
+            if r["actor"] is None or r["role"] is None or r["issued_at"] is None or r["ts"] >= r["issued_at"] + HOUR:
+                out[seq] = (kind, "Missing Authorization Header", None)
+                continue
+            acct = next((a for a in accounts if a["email"] == r["actor"]), None)
+            if acct is None:
+                out[seq] = (kind, "Unknown user.", None)
+            else:
+                accounts.remove(acct)
+                out[seq] = (kind, None, acct["user_id"])
+        elif kind == "login":
+            if missing(d, "email"):
+                out[seq] = (kind, "Field email is missing.", None)
+            elif missing(d, "credential"):
+                out[seq] = (kind, "Field password is missing.", None)
+            elif not valid_email(d["email"]):
+                out[seq] = (kind, "Invalid email.", None)
+            else:
+                acct = next((a for a in accounts if a["email"] == d["email"] and a["credential"] == d["credential"]), None)
+                out[seq] = (kind, None, acct["user_id"]) if acct else (kind, "Invalid credentials.", None)
+        elif kind == "update":
+            f = string_or_none(d, "file")
+            if auth:
+                out[seq] = (kind, auth, None)
+            elif not f or f not in uploads:
+                out[seq] = (kind, "Field file is missing.", None)
+            else:
+                rows = sorted(uploads[f], key=lambda x: x["line_no"])
+                err = None
+                for x in rows:
+                    fields = csv_fields(x["line"])
+                    n = x["line_no"]
+                    if len(fields) != 3:
+                        err = f"Incorrect number of values on line {n}."
+                    elif price_of(fields[2]) is None:
+                        err = f"Incorrect price on line {n}."
+                    elif fields[1].lower() in names:
+                        err = f"Product {fields[1]} already exists."
+                    if err:
+                        break
+                if err is None:
+                    for x in rows:
+                        fields = csv_fields(x["line"])
+                        products[next_product] = dict(product_id=next_product, name=fields[1], price=price_of(fields[2]))
+                        names.add(fields[1].lower())
+                        next_product += 1
+                out[seq] = (kind, err, None if err else len(rows))
+        elif kind == "order":
+            items = order_items(d)
+            err = auth
+            total = 0
+            if err is None and items is None:
+                err = "Field requests is missing."
+            if err is None:
+                for it in items:
+                    n = it["item_no"]
+                    if not it["id_present"]:
+                        err = f"Product id is missing for request number {n}."
+                    elif not it["quantity_present"]:
+                        err = f"Product quantity is missing for request number {n}."
+                    elif it["product_id"] is None:
+                        err = f"Invalid product id for request number {n}."
+                    elif it["quantity"] is None:
+                        err = f"Invalid product quantity for request number {n}."
+                    elif it["product_id"] not in products:
+                        err = f"Invalid product for request number {n}."
+                    if err:
+                        break
+                    total += products[it["product_id"]]["price"] * it["quantity"]
+            if err is None:
+                a = d.get("address")
+                if not isinstance(a, str) or a == "":
+                    err = "Field address is missing."
+                elif not valid_address(a):
+                    err = "Invalid address."
+            if err is None and total > MAX_PRICE:
+                err = "Order total out of range."
+            if err is None:
+                state[next_order] = ["CREATED", False, None]
+                out[seq] = (kind, None, next_order)
+                next_order += 1
+            else:
+                out[seq] = (kind, err, None)
+        elif kind in ("pay", "pick_up_order", "delivered"):
+            c = cmds[seq]
+            err = auth or judge(c, state)
+            if err is None:
+                s = state[c["order_id"]]
+                if kind == "pay":
+                    s[1] = True
+                elif kind == "pick_up_order":
+                    s[0], s[2] = "PENDING", c["address"]
+                else:
+                    s[0] = "COMPLETE"
+            out[seq] = (kind, err, c["order_id"])
+        else:
+            out[seq] = (kind, auth, None)
+    return out
