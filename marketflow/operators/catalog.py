@@ -12,12 +12,13 @@ single-partition window.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketflow.functions.ranking import number_rows
 from marketflow.functions.text import csv_fields, parse_price, split_categories
-from marketflow.session import checkpoint_root
+from marketflow.session import materialize
 
 UPLOAD_ORDER = ["uploaded_at", "file", "line_no"]
 
@@ -152,7 +153,6 @@ def taken_by_earlier_files(checked: DataFrame) -> DataFrame:
     any of its names is accepted. The earliest undecided file is always
     decided, so the rounds end; in practice one or two suffice.
     """
-    checkpoint_root(checked.sparkSession)
     fkey = F.struct("uploaded_at", "file")
     lines = checked.withColumn("fkey", fkey).withColumn("name_key", F.lower(F.col("name")))
     bad_files = lines.where(F.col("error").isNotNull()).select("file").distinct()
@@ -160,7 +160,7 @@ def taken_by_earlier_files(checked: DataFrame) -> DataFrame:
     names = candidates.select("file", "fkey", "name_key").distinct()
     state = candidates.select("file", "fkey").distinct().withColumn("state", F.lit(0))
     while True:
-        state = state.checkpoint(eager=True)
+        state = materialize(state)
         if state.where(F.col("state") == F.lit(0)).limit(1).count() == 0:
             break
         tagged = names.join(state.select("file", "state"), "file")
@@ -217,6 +217,10 @@ def import_catalog(
     checked = validate_catalog_lines(parse_catalog_lines(uploads), products)
     if one_file_at_a_time:
         checked = taken_by_earlier_files(checked)
+    # The checked lines feed the report and all three appended tables; keep
+    # them (memory, spilling to disk) instead of re-parsing every upload line
+    # per branch. The caller releases them with result["checked"].unpersist().
+    checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
     accepted = accepted_lines(checked)
     pieces = accepted_pieces(accepted, categories)
     new_products = assign_product_ids(accepted, max_ids["product_id"])
@@ -259,6 +263,7 @@ def import_catalog(
         "categories": new_cats.select("category_id", "name"),
         "links": links,
         "pieces": resolved,
+        "checked": checked,
     }
 
 

@@ -236,6 +236,7 @@ def replay_updates(reqs: DataFrame, uploads: DataFrame, store: Store) -> dict[st
     )
     return {
         "outcomes": outcomes,
+        "checked": result["checked"],
         "added_products": added,
         "products": store.products.unionByName(result["products"]),
         "categories": store.categories.unionByName(result["categories"]),
@@ -296,4 +297,5 @@ def process_request_log(log: DataFrame, uploads: DataFrame, store: Store) -> dic
         "store_orders": final_orders,
         "order_lines": store.order_lines.unionByName(placed["lines"]),
         "escrows": lifecycle.updated_escrows(escrows_all, result["state"]),
+        "release": updates["checked"].unpersist,
     }

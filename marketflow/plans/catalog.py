@@ -76,4 +76,5 @@ def import_catalog(spark: SparkSession, root: str) -> DataFrame:
     write_snapshot(categories.unionByName(result["categories"]), f"{run}/categories")
     write_snapshot(links.unionByName(result["links"]), f"{run}/product_categories")
     write_snapshot(result["files"], f"{run}/files")
+    result["checked"].unpersist()
     return spark.read.parquet(f"{run}/files")

@@ -22,4 +22,5 @@ def process_request_log(spark: SparkSession, root: str) -> DataFrame:
     for name in STATE_TABLES:
         write_snapshot(result[name], f"{run}/{name}")
     write_snapshot(result["outcomes"], f"{run}/outcomes")
+    result["release"]()
     return spark.read.parquet(f"{run}/outcomes")

@@ -6,7 +6,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC session time, adaptive execution with
 # skew-join splitting, and the Arrow path for the few pandas-backed steps.
@@ -68,3 +68,18 @@ def new_run_dir(base: str, name: str) -> str:
     """A fresh folder name under base for one run's output; nothing is ever
     written over a path a plan may still be reading."""
     return f"{base}/{name}/run-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write `df` once as a table in the shared checkpoint folder and read it
+    back: later branches of a plan all see the same rows, and the lineage is
+    cut, so a lost executor re-reads the table instead of recomputing.
+
+    A plain written table is used rather than `DataFrame.checkpoint()`: the
+    planner would otherwise assume the checkpointed RDD's partitioning in a
+    sort-merge join whose other side adaptive execution has coalesced.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/marketflow-materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -65,6 +65,7 @@ def start_catalog_stream(
         row = tuple(max(max_ids[k], tops[k] or 0) for k in ("product_id", "category_id", "link_id"))
         ledger.commit(spark, f"{base}/counters", batch_id, spark.createDataFrame([row], COUNTERS_SCHEMA))
         ledger.commit(spark, f"{base}/files", batch_id, result["files"])
+        result["checked"].unpersist()
 
     return (
         uploads_stream.writeStream.option("checkpointLocation", checkpoint)
