@@ -15,7 +15,7 @@ from marketflow.functions.json import json_array, json_present, json_positive_lo
 from marketflow.functions.ranking import number_rows
 from marketflow.functions.text import escrow_amount, is_valid_address
 from marketflow.operators.accounts import token_error
-from marketflow.sources.requests import distinct_requests, with_body
+from marketflow.sources.requests import REQUESTS_WITH_BODY_SQL, distinct_requests, with_body
 
 MAX_PRICE = "9999999999999999.99"  # largest DECIMAL(18,2)
 
@@ -216,3 +216,45 @@ def place_orders(
         "lines": new_lines,
         "escrows": new_escrows,
     }
+
+
+ADDRESS_VALIDITY_SQL = (
+    "WITH b AS (" + REQUESTS_WITH_BODY_SQL + """)
+SELECT seq, json_extract_string(j, '$.address') AS address,
+       regexp_full_match(json_extract_string(j, '$.address'), '0x[0-9a-fA-F]{40}') AS valid
+FROM b WHERE kind IN ('order', 'pick_up_order') AND json_type(j, '$.address') = 'VARCHAR'
+""")
+
+# Items of each order request, one row per list element with its position.
+ORDER_ITEMS_SQL = (
+    "WITH b AS (" + REQUESTS_WITH_BODY_SQL + """)
+SELECT b.seq, CAST(e.key AS INTEGER) AS item_no,
+       COALESCE(json_type(e.value, '$.id') IS NOT NULL AND json_type(e.value) = 'OBJECT', false) AS id_present,
+       COALESCE(json_type(e.value, '$.quantity') IS NOT NULL AND json_type(e.value) = 'OBJECT', false) AS quantity_present,
+       CASE WHEN json_type(e.value) = 'OBJECT' AND json_type(e.value, '$.id') IN ('UBIGINT', 'BIGINT')
+                 AND TRY_CAST(json_extract_string(e.value, '$.id') AS BIGINT) >= 1
+            THEN TRY_CAST(json_extract_string(e.value, '$.id') AS BIGINT) END AS product_id,
+       CASE WHEN json_type(e.value) = 'OBJECT' AND json_type(e.value, '$.quantity') IN ('UBIGINT', 'BIGINT')
+                 AND TRY_CAST(json_extract_string(e.value, '$.quantity') AS BIGINT) >= 1
+            THEN TRY_CAST(json_extract_string(e.value, '$.quantity') AS BIGINT) END AS quantity
+FROM b, json_each(b.j, '$.requests') e
+WHERE b.kind = 'order' AND json_type(b.j, '$.requests') = 'ARRAY'
+""")
+
+PARSE_ORDER_REQUESTS_SQL = ORDER_ITEMS_SQL
+
+PRICE_ORDER_ITEMS_SQL = (
+    "WITH i AS (" + ORDER_ITEMS_SQL + """)
+SELECT i.seq, i.item_no, i.product_id, i.quantity, p.price AS unit_price,
+       CAST(p.price * i.quantity AS DECIMAL(38,2)) AS amount
+FROM i LEFT JOIN products p ON p.product_id = i.product_id
+WHERE i.product_id IS NOT NULL AND i.quantity IS NOT NULL
+""")
+
+ORDER_REQUEST_TOTALS_SQL = (
+    "WITH i AS (" + ORDER_ITEMS_SQL + """),
+p AS (SELECT i.*, pr.price FROM i LEFT JOIN products pr ON pr.product_id = i.product_id)
+SELECT seq, CAST(COUNT(*) AS INTEGER) AS items, CAST(SUM(price * quantity) AS DECIMAL(38,2)) AS price
+FROM p GROUP BY seq
+HAVING bool_and(product_id IS NOT NULL AND quantity IS NOT NULL AND price IS NOT NULL)
+""")

@@ -26,14 +26,6 @@ def search_products_any_category(products: DataFrame, name_term: str = "") -> Da
     return like_filter_products(products, name_term)
 
 
-def _existing_links(product_categories: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
-    return (
-        product_categories.select("product_id", "category_id")
-        .join(products.select("product_id"), "product_id", "left_semi")
-        .join(categories.select("category_id"), "category_id", "left_semi")
-    )
-
-
 def search_categories(
     categories: DataFrame,
     product_categories: DataFrame,
@@ -174,3 +166,19 @@ def order_history(
             order_timestamp(F.col("created_at")).alias("timestamp"),
         )
     )
+
+
+# The searches with their default (empty) terms, which match every name.
+ALL_PRODUCTS_SQL = "SELECT product_id, name, price FROM products"
+
+SEARCH_CATEGORIES_ALL_SQL = """
+SELECT c.category_id, c.name FROM categories c
+WHERE EXISTS (SELECT 1 FROM product_categories pc JOIN products p ON p.product_id = pc.product_id
+              WHERE pc.category_id = c.category_id)
+"""
+
+SEARCH_PRODUCTS_IN_ANY_CATEGORY_SQL = """
+SELECT p.product_id, p.name, p.price FROM products p
+WHERE EXISTS (SELECT 1 FROM product_categories pc JOIN categories c ON c.category_id = pc.category_id
+              WHERE pc.product_id = p.product_id)
+"""

@@ -130,3 +130,12 @@ SELECT CAST(rank AS INTEGER) AS rank, actor, requests FROM (
   ) c
 ) r WHERE rank <= 20
 """
+
+
+# DuckDB building block shared by the request SQL below: distinct requests
+# with `j`, the body when it is a JSON object (else null, reading as {}).
+REQUESTS_WITH_BODY_SQL = """
+SELECT seq, ts, kind, actor, role, issued_at, key_check,
+       CASE WHEN json_valid(body) THEN CASE WHEN json_type(body) = 'OBJECT' THEN body END END AS j
+FROM (SELECT DISTINCT * FROM request_log WHERE seq IS NOT NULL) r
+"""

@@ -89,3 +89,13 @@ def test_email_rule_cases(spark):
     got = {r.e: r.ok for r in df.select("e", is_valid_email(F.col("e")).alias("ok")).collect()}
     assert got == cases
     assert all(model.valid_email(k) == v for k, v in cases.items())
+
+
+@pytest.mark.parametrize("scale", SCALES)
+@pytest.mark.parametrize("job,sql", [
+    (accounts.first_missing_field, ops.FIRST_MISSING_FIELD_SQL),
+    (accounts.email_validity, ops.EMAIL_VALIDITY_SQL),
+], ids=["missing", "email"])
+def test_registration_fields_match_sql(spark, scale, job, sql):
+    root = scale_dir(scale)
+    assert_matches_sql(job(spark, root), root, sql)

@@ -59,3 +59,18 @@ def test_place_orders(spark, scale):
     root = scale_dir(scale)
     got = {r.seq: (r.order_id, r.price, r.error) for r in orders.place_orders(spark, root).collect()}
     assert got == model.place_orders(root)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+@pytest.mark.parametrize("job,sql", [
+    (orders.address_validity, "ADDRESS_VALIDITY_SQL"),
+    (orders.parse_order_requests, "PARSE_ORDER_REQUESTS_SQL"),
+    (orders.price_order_items, "PRICE_ORDER_ITEMS_SQL"),
+    (orders.order_request_totals, "ORDER_REQUEST_TOTALS_SQL"),
+], ids=["address", "parse", "price", "totals"])
+def test_order_requests_match_sql(spark, scale, job, sql):
+    from conftest import assert_matches_sql
+    from marketflow.operators import order_intake
+
+    root = scale_dir(scale)
+    assert_matches_sql(job(spark, root), root, getattr(order_intake, sql))

@@ -187,3 +187,14 @@ def test_sql_over_views_equals_dataframe_form(spark):
     root = scale_dir("odd")
     got = rows_of_df(sql_over_views(spark, load_store(spark, root), CATEGORY_RANKING_SQL))
     assert got == rows_of_df(reports.category_sales(spark, root))
+
+
+@pytest.mark.parametrize("scale", SCALES)
+@pytest.mark.parametrize("job,sql", [
+    (reports.like_filter_products, search.ALL_PRODUCTS_SQL),
+    (reports.search_products_any_category, search.ALL_PRODUCTS_SQL),
+    (reports.search_categories, search.SEARCH_CATEGORIES_ALL_SQL),
+    (reports.search_products_in_category, search.SEARCH_PRODUCTS_IN_ANY_CATEGORY_SQL),
+], ids=["like", "any", "categories", "in_category"])
+def test_default_searches_match_sql(spark, scale, job, sql):
+    assert_matches_sql(job(spark, scale_dir(scale)), scale_dir(scale), sql)
