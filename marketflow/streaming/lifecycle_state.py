@@ -1,0 +1,151 @@
+"""The order lifecycle as a stateful stream: one small state per order.
+
+Commands naming a stored order are grouped by order and handed, in seq
+order, to a state function that keeps (status, paid, courier, last seq) in
+Spark's checkpointed state store (`applyInPandasWithState`). Commands
+without a usable order id need no state and are judged with column
+expressions. Both feed one file sink, so a restart resumes from the
+checkpoint with nothing applied twice.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from marketflow.functions.text import ADDRESS_PATTERN
+from marketflow.operators import lifecycle
+from marketflow.session import checkpoint_root, new_run_dir, output_root
+from marketflow.sources.tables import read_table, stream_table
+
+OUTPUT_SCHEMA = (
+    "seq BIGINT, order_id BIGINT, kind STRING, error STRING, "
+    "status STRING, paid BOOLEAN, courier_address STRING"
+)
+STATE_SCHEMA = "status STRING, paid BOOLEAN, courier_address STRING, last_seq BIGINT"
+
+_ADDRESS = __import__("re").compile(ADDRESS_PATTERN.replace(r"\z", r"\Z"))
+
+
+def _judge(kind: str, address, key_check, status: str, paid: bool) -> str | None:
+    """The lifecycle rules for one command on an existing order."""
+    if kind == "pick_up_order":
+        if status != "CREATED":
+            return "Invalid order id."
+        if address is None or address == "":
+            return "Missing address."
+        if not _ADDRESS.match(address):
+            return "Invalid address."
+        return None if paid else "Transfer not complete."
+    if kind == "delivered" and status != "PENDING":
+        return "Invalid order id."
+    if key_check == "missing_keys":
+        return "Missing keys."
+    if key_check == "missing_passphrase":
+        return "Missing passphrase."
+    if key_check == "malformed":
+        return "Invalid credentials." if kind == "pay" else "Invalid customer account."
+    if key_check == "undecryptable":
+        return "Invalid credentials."
+    if kind == "pay":
+        return "Transfer already complete." if paid else None
+    return None if paid else "Transfer not complete."
+
+
+def advance_order(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Apply one order's new commands in seq order to its stored state."""
+    rows = pd.concat(list(batches), ignore_index=True).sort_values("seq")
+    if state.exists:
+        status, paid, courier, last_seq = state.get
+    else:
+        first = rows.iloc[0]
+        status = first["s0"]
+        paid = bool(first["p0"])
+        courier = first["c0"] if isinstance(first["c0"], str) else None
+        last_seq = None
+    out = []
+    for row in rows.itertuples(index=False):
+        if last_seq is not None and row.seq <= last_seq:
+            continue
+        address = row.address if isinstance(row.address, str) else None
+        key_check = row.key_check if isinstance(row.key_check, str) else None
+        error = _judge(row.kind, address, key_check, status, paid)
+        if error is None:
+            if row.kind == "pay":
+                paid = True
+            elif row.kind == "pick_up_order":
+                status, courier = "PENDING", address
+            else:
+                status = "COMPLETE"
+        last_seq = int(row.seq)
+        out.append((int(row.seq), int(key[0]), row.kind, error, status, paid, courier))
+    state.update((status, paid, courier, last_seq))
+    yield pd.DataFrame(out, columns=["seq", "order_id", "kind", "error", "status", "paid", "courier_address"])
+
+
+def lifecycle_outcome_stream(log_stream: DataFrame, store_orders: DataFrame, escrows: DataFrame) -> DataFrame:
+    """Per-command outcomes of a streamed request log, with the order's state
+    after each command (null for commands that name no stored order)."""
+    deduplicated = log_stream.where(F.col("kind").isin(list(lifecycle.COMMAND_KINDS))).dropDuplicates(["seq"])
+    commands = lifecycle.parse_commands(deduplicated, deduplicated=True)
+    stored = lifecycle.stored_state(store_orders, escrows).drop("born")
+    joined = commands.join(stored, "order_id", "left")
+    known = joined.where(F.col("_exists").isNotNull())
+    unknown = joined.where(F.col("_exists").isNull()).select(
+        "seq",
+        "order_id",
+        "kind",
+        F.when(~F.col("id_present"), F.lit("Missing order id.")).otherwise(F.lit("Invalid order id.")).alias("error"),
+        F.lit(None).cast("string").alias("status"),
+        F.lit(None).cast("boolean").alias("paid"),
+        F.lit(None).cast("string").alias("courier_address"),
+    )
+    stateful = known.select("order_id", "seq", "kind", "address", "key_check", "s0", "p0", "c0").groupBy(
+        "order_id"
+    ).applyInPandasWithState(advance_order, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    return stateful.unionByName(unknown)
+
+
+def start_lifecycle_state_stream(
+    spark: SparkSession, log_stream: DataFrame, store_orders: DataFrame, escrows: DataFrame, out: str, checkpoint: str
+):
+    return (
+        lifecycle_outcome_stream(log_stream, store_orders, escrows)
+        .writeStream.format("parquet")
+        .option("path", out)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def final_state(spark: SparkSession, out: str, store_orders: DataFrame, escrows: DataFrame):
+    """Stored orders and escrows with each order's state after its last
+    command in the stream's output."""
+    rows = spark.read.schema(OUTPUT_SCHEMA).parquet(out).where(F.col("status").isNotNull())
+    last = rows.groupBy("order_id").agg(
+        F.max_by(F.struct("status", "paid", "courier_address"), "seq").alias("s")
+    ).select("order_id", "s.status", "s.paid", "s.courier_address")
+    return lifecycle.updated_orders(store_orders, last), lifecycle.updated_escrows(escrows, last)
+
+
+def stream_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the request log's lifecycle commands as a stateful stream until
+    caught up; write the final orders and escrows and return each command's
+    outcome."""
+    orders = read_table(spark, root, "store_orders")
+    escrows = read_table(spark, root, "escrows")
+    base = new_run_dir(output_root(spark), "lifecycle_state_stream")
+    checkpoint = new_run_dir(checkpoint_root(spark), "lifecycle_state_stream")
+    start_lifecycle_state_stream(
+        spark, stream_table(spark, root, "request_log"), orders, escrows, f"{base}/outcomes", checkpoint
+    ).awaitTermination()
+    final_orders, final_escrows = final_state(spark, f"{base}/outcomes", orders, escrows)
+    final_orders.write.parquet(f"{base}/final/store_orders")
+    final_escrows.write.parquet(f"{base}/final/escrows")
+    return spark.read.schema(OUTPUT_SCHEMA).parquet(f"{base}/outcomes").select("seq", "order_id", "kind", "error")

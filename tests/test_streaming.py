@@ -121,3 +121,42 @@ def test_catalog_stream_imports_files_in_order(spark, scale):
     root = scale_dir(scale)
     got = {r.file: (r.error, r.new_products) for r in stream_catalog.stream_catalog_uploads(spark, root).collect()}
     assert got == model.import_one_file_at_a_time(root)
+
+
+def test_stateful_lifecycle_stream_survives_restart(spark):
+    import model
+    from marketflow.streaming import lifecycle_state
+
+    root = scale_dir("odd")
+    work = tempfile.mkdtemp(prefix="mf-stream-", dir="/tmp")
+    src = os.path.join(work, "log")
+    pieces = _split_log(spark, root, src)
+    orders = spark.read.parquet(f"{root}/store_orders.parquet")
+    escrows = spark.read.parquet(f"{root}/escrows.parquet")
+    out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
+    schema = spark.read.parquet(f"{root}/request_log.parquet").schema
+
+    def stream():
+        return spark.readStream.schema(schema).option("recursiveFileLookup", "true").option(
+            "maxFilesPerTrigger", 1).parquet(src)
+
+    for i in range(2):
+        pieces[i].write.parquet(os.path.join(src, f"part{i}"))
+    lifecycle_state.start_lifecycle_state_stream(spark, stream(), orders, escrows, out, ckpt).awaitTermination()
+    pieces[2].write.parquet(os.path.join(src, "part2"))
+    lifecycle_state.start_lifecycle_state_stream(spark, stream(), orders, escrows, out, ckpt).awaitTermination()
+    got = {r.seq: (r.order_id, r.kind, r.error) for r in
+           spark.read.schema(lifecycle_state.OUTPUT_SCHEMA).parquet(out).collect()}
+    want, final = model.replay(root)
+    assert got == want
+    final_orders, _ = lifecycle_state.final_state(spark, out, orders, escrows)
+    assert {r.order_id: r.status for r in final_orders.collect()} == {k: v[0] for k, v in final.items()}
+
+
+def test_stateful_lifecycle_job(spark):
+    import model
+    from marketflow.streaming import lifecycle_state
+
+    root = scale_dir("sf0.001")
+    got = {r.seq: (r.order_id, r.kind, r.error) for r in lifecycle_state.stream_lifecycle(spark, root).collect()}
+    assert got == model.replay(root)[0]
