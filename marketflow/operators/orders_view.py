@@ -212,3 +212,36 @@ SELECT r.seq,
 FROM r LEFT JOIN store_orders o ON o.customer = r.actor AND o.created_at <= r.ts
 GROUP BY r.seq
 """
+
+
+def order_price_audit(store_orders: DataFrame, order_lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Orders whose stored total differs from their lines priced at today's
+    catalog (catalog price times quantity, summed); orders without lines at
+    existing products count 0. Lines are summed per order before the join,
+    so a large order is one row by the time it meets its header."""
+    priced = order_lines.select("order_id", "product_id", "quantity").join(
+        products.select("product_id", "price"), "product_id"
+    )
+    totals = priced.groupBy("order_id").agg(
+        F.sum(F.col("price") * F.col("quantity").cast("decimal(20,0)")).cast("decimal(38,2)").alias("lines_total")
+    )
+    joined = store_orders.select("order_id", F.col("price").cast("decimal(38,2)").alias("stored_price")).join(
+        totals, "order_id", "left"
+    )
+    lines_total = F.coalesce(F.col("lines_total"), F.lit(0).cast("decimal(38,2)"))
+    return joined.where(~F.col("stored_price").eqNullSafe(lines_total)).select(
+        "order_id", "stored_price", lines_total.alias("lines_total")
+    )
+
+
+ORDER_PRICE_AUDIT_SQL = """
+WITH t AS (
+  SELECT l.order_id, SUM(p.price * l.quantity) AS lines_total
+  FROM order_lines l JOIN products p ON p.product_id = l.product_id
+  GROUP BY l.order_id
+)
+SELECT o.order_id, CAST(o.price AS DECIMAL(38,2)) AS stored_price,
+       CAST(COALESCE(t.lines_total, 0) AS DECIMAL(38,2)) AS lines_total
+FROM store_orders o LEFT JOIN t ON t.order_id = o.order_id
+WHERE CAST(o.price AS DECIMAL(38,2)) IS DISTINCT FROM CAST(COALESCE(t.lines_total, 0) AS DECIMAL(38,2))
+"""

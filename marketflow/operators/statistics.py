@@ -309,3 +309,54 @@ def approx_order_total_quantiles(store_orders: DataFrame, accuracy: int = 10000)
             F.col("_q")[2].cast("decimal(18,2)").alias("p99"),
         )
     )
+
+
+def category_revenue(
+    categories: DataFrame,
+    product_categories: DataFrame,
+    products: DataFrame,
+    order_lines: DataFrame,
+    store_orders: DataFrame,
+) -> DataFrame:
+    """Revenue of COMPLETE orders per distinct category name: catalog price
+    times quantity, a product counting in full in each linked category (a
+    repeated link twice); 0 for names without sales. Like category sales,
+    lines are summed per product before fanning out through the bridge."""
+    lines = order_lines.select("order_id", "product_id", "quantity").join(
+        store_orders.where(F.col("status") == F.lit(COMPLETE)).select("order_id"), "order_id"
+    )
+    per_product = (
+        lines.groupBy("product_id")
+        .agg(F.sum("quantity").alias("units"))
+        .join(products.select("product_id", "price"), "product_id")
+        .select("product_id", (F.col("price") * F.col("units").cast("decimal(20,0)")).alias("revenue"))
+    )
+    per_category = (
+        product_categories.select("product_id", "category_id")
+        .join(per_product, "product_id")
+        .groupBy("category_id")
+        .agg(F.sum("revenue").alias("revenue"))
+    )
+    return (
+        categories.select("category_id", "name")
+        .join(per_category, "category_id", "left")
+        .groupBy("name")
+        .agg(F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(38,2)").alias("revenue"))
+    )
+
+
+CATEGORY_REVENUE_SQL = """
+WITH units AS (
+  SELECT l.product_id, SUM(l.quantity) AS units
+  FROM order_lines l JOIN store_orders o ON o.order_id = l.order_id
+  WHERE o.status = 'COMPLETE' GROUP BY l.product_id
+), rev AS (
+  SELECT pc.category_id, SUM(p.price * u.units) AS revenue
+  FROM product_categories pc JOIN units u ON u.product_id = pc.product_id
+  JOIN products p ON p.product_id = pc.product_id
+  GROUP BY pc.category_id
+)
+SELECT c.name, CAST(COALESCE(SUM(r.revenue), 0) AS DECIMAL(38,2)) AS revenue
+FROM categories c LEFT JOIN rev r ON r.category_id = c.category_id
+GROUP BY c.name
+"""

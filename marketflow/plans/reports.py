@@ -155,3 +155,13 @@ def answer_status_requests(spark: SparkSession, root: str) -> DataFrame:
 
     asks = distinct_requests(read_table(spark, root, "request_log"), ["status"])
     return orders_view.answer_status_requests(asks, read_table(spark, root, "store_orders"))
+
+
+def order_price_audit(spark: SparkSession, root: str) -> DataFrame:
+    s = load_store(spark, root)
+    return orders_view.order_price_audit(s.store_orders, s.order_lines, s.products)
+
+
+def category_revenue(spark: SparkSession, root: str) -> DataFrame:
+    s = load_store(spark, root)
+    return statistics.category_revenue(s.categories, s.product_categories, s.products, s.order_lines, s.store_orders)

@@ -26,6 +26,8 @@ CASES = [
     (reports.courier_payouts, orders_view.COURIER_PAYOUTS_SQL),
     (reports.escrow_amount_audit, orders_view.ESCROW_AMOUNT_AUDIT_SQL),
     (reports.answer_status_requests, orders_view.ANSWER_STATUS_REQUESTS_SQL),
+    (reports.order_price_audit, orders_view.ORDER_PRICE_AUDIT_SQL),
+    (reports.category_revenue, statistics.CATEGORY_REVENUE_SQL),
 ]
 
 
