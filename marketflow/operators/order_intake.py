@@ -8,6 +8,7 @@ minimum over (position, message) — no per-request loop and no collect.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -176,7 +177,10 @@ def place_orders(
     Accepted requests get order ids after the stored maximum in seq order;
     `max_order_id` and `max_line_id`, when given, replace the stored maxima.
     """
-    s = request_summaries(log, products)
+    # The judged requests feed the outcomes and all three appended tables;
+    # keep them (memory, spilling to disk) rather than re-parsing each body
+    # per branch. The caller releases them with result["release"]().
+    s = request_summaries(log, products).persist(StorageLevel.MEMORY_AND_DISK)
     too_big = F.col("total") > F.lit(MAX_PRICE).cast("decimal(38,2)")
     error = F.coalesce(
         token_error(F.lit("customer")),
@@ -215,6 +219,7 @@ def place_orders(
         "orders": new_orders,
         "lines": new_lines,
         "escrows": new_escrows,
+        "release": s.unpersist,
     }
 
 

@@ -53,4 +53,5 @@ def place_orders(spark: SparkSession, root: str) -> DataFrame:
     write_snapshot(lines.unionByName(placed["lines"]), f"{run}/order_lines")
     write_snapshot(escrows.unionByName(placed["escrows"]), f"{run}/escrows")
     write_snapshot(placed["outcomes"], f"{run}/outcomes")
+    placed["release"]()
     return spark.read.parquet(f"{run}/outcomes")
