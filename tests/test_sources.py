@@ -46,3 +46,12 @@ def test_uploaded_files_feed_the_import(spark):
     files = result["files"].collect()
     assert [(r.error, r.new_products, r.new_links) for r in files] == [(None, 1, 1)]
     assert [r.name for r in result["categories"].collect()] == ["Brand New Category"]
+
+
+def test_scale_conf_sizes_partitions():
+    from marketflow.session import scale_conf
+
+    conf = scale_conf(100 * 1024**4, 8000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 409600
+    assert conf["spark.sql.adaptive.enabled"] == "true"
+    assert int(scale_conf(10, 8)["spark.sql.shuffle.partitions"]) == 16
