@@ -29,19 +29,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketflow.functions.json import json_string
+from marketflow.functions.json import field_missing, json_string
 from marketflow.functions.ranking import keyed_running_sums, number_rows
+from marketflow.functions.text import is_valid_email
 from marketflow.operators import catalog, lifecycle, order_intake
 from marketflow.operators.accounts import (
     MISSING_AUTH,
     REGISTRATION_KINDS,
-    _registration_checks,
+    registration_checks,
     required_role,
     token_error,
     token_fresh,
 )
-from marketflow.functions.json import field_missing
-from marketflow.functions.text import is_valid_email
 from marketflow.sources.requests import distinct_requests, with_body
 from marketflow.sources.tables import Store
 
@@ -100,7 +99,7 @@ def _last_accepted_reg(accepted_regs: DataFrame, probes: DataFrame) -> DataFrame
 
 def replay_accounts(reqs: DataFrame, accounts: DataFrame) -> dict[str, DataFrame]:
     """Registrations, deletions and logins interleaved in seq order."""
-    regs = _registration_checks(reqs.where(F.col("kind").isin(list(REGISTRATION_KINDS))))
+    regs = registration_checks(reqs.where(F.col("kind").isin(list(REGISTRATION_KINDS))))
     dels = reqs.where(F.col("kind") == F.lit("delete")).select(
         "seq",
         F.col("actor").alias("email"),
