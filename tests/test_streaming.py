@@ -160,3 +160,35 @@ def test_stateful_lifecycle_job(spark):
     root = scale_dir("sf0.001")
     got = {r.seq: (r.order_id, r.kind, r.error) for r in lifecycle_state.stream_lifecycle(spark, root).collect()}
     assert got == model.replay(root)[0]
+
+
+def test_order_stream_survives_restart(spark):
+    import model
+    from marketflow.streaming import commands
+
+    root = scale_dir("odd")
+    work = tempfile.mkdtemp(prefix="mf-stream-", dir="/tmp")
+    src = os.path.join(work, "log")
+    pieces = _split_log(spark, root, src)
+    base, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
+    schema = spark.read.parquet(f"{root}/request_log.parquet").schema
+    tables = {n: spark.read.parquet(f"{root}/{n}.parquet") for n in ("products", "store_orders", "order_lines", "escrows")}
+
+    def run():
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").option(
+            "maxFilesPerTrigger", 1).parquet(src)
+        commands.start_order_stream(spark, stream, tables["products"], tables["store_orders"],
+                                    tables["order_lines"], tables["escrows"], base, ckpt).awaitTermination()
+
+    for i in range(2):
+        pieces[i].write.parquet(os.path.join(src, f"part{i}"))
+    run()
+    pieces[2].write.parquet(os.path.join(src, "part2"))
+    run()
+    from marketflow.streaming import ledger
+    got = {r.seq: (r.order_id, r.price, r.error)
+           for r in ledger.read_all(spark, f"{base}/outcomes", commands.PLACED_SCHEMA).collect()}
+    assert got == model.place_orders(root)
+    lines = ledger.read_all(spark, f"{base}/lines", "line_id BIGINT, order_id BIGINT, product_id BIGINT, quantity BIGINT")
+    ids = [r.line_id for r in lines.collect()]
+    assert len(ids) == len(set(ids))
