@@ -149,7 +149,11 @@ def replay_accounts(reqs: DataFrame, accounts: DataFrame) -> dict[str, DataFrame
     )
 
     lar = _last_accepted_reg(accepted, probes)
-    ranked = keyed_running_sums(stored, "email", [F.col("user_id").asc()], {"rank": F.lit(1)})
+    # Only stored accounts whose email a deletion or login names need numbering.
+    named = probes.select("email").distinct()
+    ranked = keyed_running_sums(
+        stored.join(named, "email", "left_semi"), "email", [F.col("user_id").asc()], {"rank": F.lit(1)}
+    )
     del_state = dels.join(state, ["email", "seq"], "left").join(lar, ["email", "seq"], "left")
     del_ok = F.col("authorized") & (~F.col("phase2") | F.col("held"))
     from_stored = del_state.where(del_ok & ~F.col("phase2")).withColumn("rank", F.col("d_before") + 1).join(
