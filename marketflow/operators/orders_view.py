@@ -156,7 +156,12 @@ def answer_status_requests(status_requests: DataFrame, store_orders: DataFrame)
     so a bulk customer's orders are never paired with each of its requests.
     """
     zero = F.lit(0).cast("bigint")
-    orders = store_orders.where(F.col("customer").isNotNull() & F.col("created_at").isNotNull()).select(
+    # Only the orders of customers who asked take part in the running sums.
+    askers = status_requests.where(F.col("actor").isNotNull()).select(F.col("actor").alias("customer")).distinct()
+    orders = (
+        store_orders.where(F.col("customer").isNotNull() & F.col("created_at").isNotNull())
+        .join(askers, "customer", "left_semi")
+    ).select(
         F.col("customer").alias("who"),
         F.col("created_at").alias("t"),
         F.lit(0).alias("kind_order"),
