@@ -109,7 +109,7 @@ def test_order_stream_matches_batch(spark):
     root = scale_dir("sf0.001")
     got = {r.seq: (r.order_id, r.price, r.error) for r in commands.stream_order_intake(spark, root).collect()}
     assert got == model.place_orders(root)
-    got = {r.seq: (r.order_id, r.kind, r.error) for r in commands.stream_lifecycle(spark, root).collect()}
+    got = {r.seq: (r.order_id, r.kind, r.error) for r in commands.stream_lifecycle_by_batches(spark, root).collect()}
     assert got == model.replay(root)[0]
 
 
