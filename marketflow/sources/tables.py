@@ -98,8 +98,11 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     reader = spark.readStream.schema(schema_of(name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = spark.read.parquet(path).inputFiles()
-    is_single_file = len(files) == 1 and files[0].rstrip("/").endswith("/" + path.rstrip("/").split("/")[-1])
+    # At most two file paths are looked at (content is never read), so a
+    # folder of millions of files is not listed onto the driver.
+    base_name = path.rstrip("/").split("/")[-1]
+    probe = spark.read.format("binaryFile").load(path).select("path").limit(2).collect()
+    is_single_file = len(probe) == 1 and probe[0]["path"].rstrip("/").endswith("/" + base_name)
     if is_single_file:
         parent, base = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", base).parquet(parent)

@@ -192,3 +192,19 @@ def test_order_stream_survives_restart(spark):
     lines = ledger.read_all(spark, f"{base}/lines", "line_id BIGINT, order_id BIGINT, product_id BIGINT, quantity BIGINT")
     ids = [r.line_id for r in lines.collect()]
     assert len(ids) == len(set(ids))
+
+
+def test_stream_table_reads_file_and_folder_tables(spark):
+    from marketflow.sources.tables import stream_table
+
+    root = scale_dir("sf0.001")
+    work = tempfile.mkdtemp(prefix="mf-stream-", dir="/tmp")
+    # The same table stored as a folder of several files.
+    spark.read.parquet(f"{root}/order_lines.parquet").repartition(3).write.parquet(f"{work}/order_lines.parquet")
+    expected = spark.read.parquet(f"{root}/order_lines.parquet").count()
+    for i, folder in enumerate([root, work]):
+        out, ckpt = f"{work}/out{i}", f"{work}/ckpt{i}"
+        q = (stream_table(spark, folder, "order_lines").writeStream.format("parquet").option("path", out)
+             .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
+        q.awaitTermination()
+        assert spark.read.parquet(out).count() == expected
