@@ -200,3 +200,20 @@ def test_sql_over_views_equals_dataframe_form(spark):
 ], ids=["like", "any", "categories", "in_category"])
 def test_default_searches_match_sql(spark, scale, job, sql):
     assert_matches_sql(job(spark, scale_dir(scale)), scale_dir(scale), sql)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_statistics_and_settlement_laws(spark, scale):
+    root = scale_dir(scale)
+    stats = reports.product_statistics(spark, root)
+    lines = spark.read.parquet(f"{root}/order_lines.parquet")
+    orders = spark.read.parquet(f"{root}/store_orders.parquet")
+    products = spark.read.parquet(f"{root}/products.parquet")
+    counted = lines.join(orders.select("order_id"), "order_id").join(products.select("product_id"), "product_id")
+    per_product = dict(counted.groupBy("product_id").agg(F.sum("quantity")).collect())
+    assert {r.product_id: r.sold + r.waiting for r in stats.collect()} == per_product
+    settled = reports.settle_escrows(spark, root).collect()
+    amounts = dict(spark.read.parquet(f"{root}/escrows.parquet").select("order_id", "amount").collect())
+    for r in settled:
+        assert r.owner_amount + r.courier_amount + r.remainder == amounts[r.order_id]
+        assert r.remainder == (0 if amounts[r.order_id] % 5 == 0 else 1)
