@@ -99,3 +99,9 @@ def test_email_rule_cases(spark):
 def test_registration_fields_match_sql(spark, scale, job, sql):
     root = scale_dir(scale)
     assert_matches_sql(job(spark, root), root, sql)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_duplicate_accounts_match_sql(spark, scale):
+    root = scale_dir(scale)
+    assert_matches_sql(accounts.duplicate_accounts(spark, root), root, ops.DUPLICATE_ACCOUNTS_SQL)
