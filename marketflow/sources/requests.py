@@ -139,3 +139,35 @@ SELECT seq, ts, kind, actor, role, issued_at, key_check,
        CASE WHEN json_valid(body) THEN CASE WHEN json_type(body) = 'OBJECT' THEN body END END AS j
 FROM (SELECT DISTINCT * FROM request_log WHERE seq IS NOT NULL) r
 """
+
+
+def late_requests(log: DataFrame) -> DataFrame:
+    """Per kind and day of request time: distinct requests, and how many
+    arrived late, i.e. carry a time earlier than some request that arrived
+    before them (lower seq).
+
+    A request is late exactly when its time is below the running maximum of
+    times up to and including it in seq order. That running maximum is one
+    skew-safe keyed running maximum over a single key: the log is
+    range-partitioned on seq, each range takes its own running maximum and
+    adds the maximum of the ranges before it.
+    """
+    from marketflow.functions.ranking import keyed_running_sums
+
+    reqs = distinct_requests(log).where(F.col("ts").isNotNull()).select(
+        "seq", "ts", "kind", F.lit(0).alias("_one_key")
+    )
+    run = keyed_running_sums(reqs, "_one_key", [F.col("seq").asc()], {"latest": F.col("ts")}, {"latest": "max"})
+    return run.groupBy("kind", F.to_date("ts").alias("day")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("requests"),
+        F.count(F.when(F.col("ts") < F.col("latest"), F.lit(1))).cast("bigint").alias("late"),
+    )
+
+
+LATE_REQUESTS_SQL = """
+WITH r AS (SELECT DISTINCT seq, ts, kind FROM request_log WHERE seq IS NOT NULL AND ts IS NOT NULL),
+m AS (SELECT *, MAX(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS latest FROM r)
+SELECT kind, CAST(ts AS DATE) AS day, CAST(COUNT(*) AS BIGINT) AS requests,
+       CAST(COUNT(*) FILTER (WHERE ts < latest) AS BIGINT) AS late
+FROM m GROUP BY kind, CAST(ts AS DATE)
+"""

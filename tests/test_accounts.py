@@ -26,8 +26,9 @@ def test_authorize_requests(spark, scale):
         (accounts.approx_daily_active_actors, requests.APPROX_DAILY_ACTIVE_ACTORS_SQL),
         (accounts.top_requesters, requests.TOP_REQUESTERS_SQL),
         (accounts.clean_request_log, requests.CLEAN_REQUEST_LOG_SQL),
+        (accounts.late_requests, requests.LATE_REQUESTS_SQL),
     ],
-    ids=["volume", "daily", "top", "clean"],
+    ids=["volume", "daily", "top", "clean", "late"],
 )
 def test_request_log_reports(spark, scale, job, sql):
     root = scale_dir(scale)
