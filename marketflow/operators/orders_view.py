@@ -250,3 +250,28 @@ SELECT o.order_id, CAST(o.price AS DECIMAL(38,2)) AS stored_price,
 FROM store_orders o LEFT JOIN t ON t.order_id = o.order_id
 WHERE CAST(o.price AS DECIMAL(38,2)) IS DISTINCT FROM CAST(COALESCE(t.lines_total, 0) AS DECIMAL(38,2))
 """
+
+
+def monthly_repeat_customers(store_orders: DataFrame) -> DataFrame:
+    """Per calendar month of order time: customers with two or more COMPLETE
+    orders that month, and how many orders they placed. Counts per
+    (customer, month) combine map-side, so a bulk customer is one row early."""
+    done = store_orders.where((F.col("status") == F.lit(COMPLETE)) & F.col("created_at").isNotNull())
+    per_customer = done.groupBy("customer", F.trunc(F.to_date("created_at"), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return (
+        per_customer.where(F.col("n") >= F.lit(2))
+        .groupBy("month")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("customers"), F.sum("n").cast("bigint").alias("orders"))
+    )
+
+
+MONTHLY_REPEAT_CUSTOMERS_SQL = """
+SELECT month, CAST(COUNT(*) AS BIGINT) AS customers, CAST(SUM(n) AS BIGINT) AS orders
+FROM (
+  SELECT customer, CAST(date_trunc('month', created_at) AS DATE) AS month, COUNT(*) AS n
+  FROM store_orders WHERE status = 'COMPLETE' AND created_at IS NOT NULL
+  GROUP BY customer, CAST(date_trunc('month', created_at) AS DATE)
+) c WHERE n >= 2 GROUP BY month
+"""

@@ -165,3 +165,7 @@ def order_price_audit(spark: SparkSession, root: str) -> DataFrame:
 def category_revenue(spark: SparkSession, root: str) -> DataFrame:
     s = load_store(spark, root)
     return statistics.category_revenue(s.categories, s.product_categories, s.products, s.order_lines, s.store_orders)
+
+
+def monthly_repeat_customers(spark: SparkSession, root: str) -> DataFrame:
+    return orders_view.monthly_repeat_customers(read_table(spark, root, "store_orders"))

@@ -28,6 +28,7 @@ CASES = [
     (reports.answer_status_requests, orders_view.ANSWER_STATUS_REQUESTS_SQL),
     (reports.order_price_audit, orders_view.ORDER_PRICE_AUDIT_SQL),
     (reports.category_revenue, statistics.CATEGORY_REVENUE_SQL),
+    (reports.monthly_repeat_customers, orders_view.MONTHLY_REPEAT_CUSTOMERS_SQL),
 ]
 
 
