@@ -27,7 +27,10 @@ def category_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_statistics(spark: SparkSession, root: str) -> DataFrame:
-    return statistics.category_statistics(category_sales(spark, root))
+    """The category ranking. The categories table's row count (read from
+    Parquet footers) bounds the number of names to rank."""
+    bound = read_table(spark, root, "categories").count()
+    return statistics.category_statistics(category_sales(spark, root), bound)
 
 
 def category_order_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -47,7 +50,7 @@ def owner_statistics_report(spark: SparkSession, root: str) -> DataFrame:
     lines under the output folder, the form the owner's endpoint returns."""
     s = load_store(spark, root)
     report = statistics.owner_statistics_report(
-        s.categories, s.product_categories, s.products, s.order_lines, s.store_orders
+        s.categories, s.product_categories, s.products, s.order_lines, s.store_orders, s.categories.count()
     )
     out = new_run_dir(output_root(spark), "owner_statistics_report")
     report.write.json(out)
