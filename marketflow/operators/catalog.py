@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketflow.functions.ranking import number_rows
+from marketflow.functions.ranking import number_rows_bounded
 from marketflow.functions.text import csv_fields, parse_price, split_categories
 from marketflow.session import materialize
 
@@ -132,11 +132,16 @@ def new_categories(pieces: DataFrame) -> DataFrame:
     )
 
 
-def assign_product_ids(accepted: DataFrame, max_product_id: int) -> DataFrame:
-    """Accepted lines numbered after the stored maximum in upload order."""
+def assign_product_ids(accepted: DataFrame, max_product_id: int, row_bound: int | None = None) -> DataFrame:
+    """Accepted lines numbered after the stored maximum in upload order;
+    `row_bound`, when known, lets a small set be numbered in one task."""
     order = [F.col(c).asc() for c in UPLOAD_ORDER]
-    return number_rows(
-        accepted.select("file", "line_no", "uploaded_at", "name", "price"), order, "product_id", max_product_id + 1
+    return number_rows_bounded(
+        accepted.select("file", "line_no", "uploaded_at", "name", "price"),
+        order,
+        "product_id",
+        max_product_id + 1,
+        row_bound,
     ).select("file", "line_no", "product_id", "name", "price")
 
 
@@ -222,22 +227,28 @@ def import_catalog(
     # per branch. The caller releases them with result["checked"].unpersist().
     checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
     accepted = accepted_lines(checked)
+    # Sizes of what gets numbered, read from the kept lines.
+    n_lines, n_pieces = accepted.agg(
+        F.count(F.lit(1)), F.coalesce(F.sum(F.size("categories")), F.lit(0))
+    ).first()
     pieces = accepted_pieces(accepted, categories)
-    new_products = assign_product_ids(accepted, max_ids["product_id"])
+    new_products = assign_product_ids(accepted, max_ids["product_id"], n_lines)
     fresh = new_categories(pieces)
-    new_cats = number_rows(
+    new_cats = number_rows_bounded(
         fresh,
         [F.col(c).asc() for c in ("first_uploaded_at", "first_file", "first_line_no", "first_position")],
         "category_id",
         max_ids["category_id"] + 1,
+        n_pieces,
     )
     resolved = pieces.join(new_cats.select("name_key", F.col("category_id").alias("_new_id")), "name_key", "left")
     resolved = resolved.withColumn("category_id", F.coalesce(F.col("category_id"), F.col("_new_id")))
-    links = number_rows(
+    links = number_rows_bounded(
         resolved.join(new_products.select("file", "line_no", "product_id"), ["file", "line_no"]),
         [F.col(c).asc() for c in ("uploaded_at", "file", "line_no", "position")],
         "link_id",
         max_ids["link_id"] + 1,
+        n_pieces,
     ).select("link_id", "product_id", "category_id")
 
     per_file_lines = accepted.groupBy("file").agg(
