@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketflow.sources.tables import STORE_SCHEMAS
+from marketflow.sources.tables import STORE_SCHEMAS, schema_of
 
 
 def scan_jdbc(
@@ -33,7 +33,5 @@ def scan_jdbc(
         properties=properties or {},
     )
     if table in STORE_SCHEMAS:
-        from marketflow.sources.tables import schema_of
-
         df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema_of(table).fields])
     return df
