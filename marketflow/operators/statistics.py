@@ -365,3 +365,52 @@ SELECT c.name, CAST(COALESCE(SUM(r.revenue), 0) AS DECIMAL(38,2)) AS revenue
 FROM categories c LEFT JOIN rev r ON r.category_id = c.category_id
 GROUP BY c.name
 """
+
+
+def category_basket_share(
+    categories: DataFrame,
+    product_categories: DataFrame,
+    products: DataFrame,
+    order_lines: DataFrame,
+    store_orders: DataFrame,
+) -> DataFrame:
+    """Per distinct category name: how many COMPLETE orders hold at least one
+    existing product linked to it, and that count as a share of all COMPLETE
+    orders (0 for names in no order). Distinct (name, order) pairs are formed
+    by a grouped distinct, so a hot category collapses map-side."""
+    done = store_orders.where(F.col("status") == F.lit(COMPLETE)).select("order_id")
+    lines = order_lines.select("order_id", "product_id").join(done, "order_id").join(
+        products.select("product_id"), "product_id", "left_semi"
+    )
+    names = product_categories.select("product_id", "category_id").join(
+        categories.select("category_id", "name"), "category_id"
+    )
+    pairs = lines.join(names, "product_id").select("name", "order_id").distinct()
+    per_name = pairs.groupBy("name").agg(F.count(F.lit(1)).alias("orders"))
+    total = done.count()
+    return (
+        categories.select("name")
+        .distinct()
+        .join(per_name, "name", "left")
+        .select(
+            "name",
+            F.coalesce(F.col("orders"), F.lit(0)).cast("bigint").alias("orders"),
+            (F.coalesce(F.col("orders"), F.lit(0)) / F.lit(max(total, 1))).cast("double").alias("share"),
+        )
+    )
+
+
+CATEGORY_BASKET_SHARE_SQL = """
+WITH done AS (SELECT order_id FROM store_orders WHERE status = 'COMPLETE'),
+pairs AS (
+  SELECT DISTINCT c.name, l.order_id
+  FROM order_lines l JOIN done d ON d.order_id = l.order_id
+  JOIN products p ON p.product_id = l.product_id
+  JOIN product_categories pc ON pc.product_id = l.product_id
+  JOIN categories c ON c.category_id = pc.category_id
+),
+per AS (SELECT name, COUNT(*) AS orders FROM pairs GROUP BY name)
+SELECT n.name, CAST(COALESCE(per.orders, 0) AS BIGINT) AS orders,
+       CAST(COALESCE(per.orders, 0) AS DOUBLE) / GREATEST((SELECT COUNT(*) FROM done), 1) AS share
+FROM (SELECT DISTINCT name FROM categories) n LEFT JOIN per ON per.name = n.name
+"""

@@ -171,3 +171,10 @@ def category_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_repeat_customers(spark: SparkSession, root: str) -> DataFrame:
     return orders_view.monthly_repeat_customers(read_table(spark, root, "store_orders"))
+
+
+def category_basket_share(spark: SparkSession, root: str) -> DataFrame:
+    s = load_store(spark, root)
+    return statistics.category_basket_share(
+        s.categories, s.product_categories, s.products, s.order_lines, s.store_orders
+    )

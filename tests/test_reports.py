@@ -29,6 +29,7 @@ CASES = [
     (reports.order_price_audit, orders_view.ORDER_PRICE_AUDIT_SQL),
     (reports.category_revenue, statistics.CATEGORY_REVENUE_SQL),
     (reports.monthly_repeat_customers, orders_view.MONTHLY_REPEAT_CUSTOMERS_SQL),
+    (reports.category_basket_share, statistics.CATEGORY_BASKET_SHARE_SQL),
 ]
 
 
