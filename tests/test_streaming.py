@@ -208,3 +208,33 @@ def test_stream_table_reads_file_and_folder_tables(spark):
              .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
         q.awaitTermination()
         assert spark.read.parquet(out).count() == expected
+
+
+def test_catalog_stream_survives_restart(spark):
+    import model
+    from marketflow.streaming import catalog as stream_catalog
+
+    root = scale_dir("odd")
+    work = tempfile.mkdtemp(prefix="mf-stream-", dir="/tmp")
+    src = os.path.join(work, "uploads")
+    uploads = spark.read.parquet(f"{root}/catalog_uploads.parquet")
+    files = [r.file for r in uploads.select("file", "uploaded_at").distinct().orderBy("uploaded_at", "file").collect()]
+    half = set(files[: len(files) // 2])
+    # The test writes the uploads as two arrivals: earlier files, then later ones.
+    first = uploads.where(F.col("file").isin(sorted(half)))
+    second = uploads.where(~F.col("file").isin(sorted(half)))
+    base, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
+    tables = {n: spark.read.parquet(f"{root}/{n}.parquet") for n in ("products", "categories", "product_categories")}
+
+    def run():
+        stream = spark.readStream.schema(uploads.schema).option("recursiveFileLookup", "true").option(
+            "maxFilesPerTrigger", 1).parquet(src)
+        stream_catalog.start_catalog_stream(spark, stream, tables["products"], tables["categories"],
+                                            tables["product_categories"], base, ckpt).awaitTermination()
+
+    first.coalesce(1).write.parquet(os.path.join(src, "part0"))
+    run()
+    second.coalesce(1).write.parquet(os.path.join(src, "part1"))
+    run()
+    got = {r.file: (r.error, r.new_products) for r in stream_catalog.catalog_stream_report(spark, base).collect()}
+    assert got == model.import_one_file_at_a_time(root)
