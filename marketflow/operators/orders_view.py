@@ -275,3 +275,11 @@ FROM (
   GROUP BY customer, CAST(date_trunc('month', created_at) AS DATE)
 ) c WHERE n >= 2 GROUP BY month
 """
+
+
+# The customer-orders report for the customer of the earliest stored order,
+# the job's choice when no email is given.
+FIRST_CUSTOMER_ORDERS_SQL = """
+SELECT order_id, price, status, created_at FROM store_orders
+WHERE customer = (SELECT customer FROM store_orders ORDER BY order_id LIMIT 1)
+"""

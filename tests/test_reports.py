@@ -30,6 +30,7 @@ CASES = [
     (reports.category_revenue, statistics.CATEGORY_REVENUE_SQL),
     (reports.monthly_repeat_customers, orders_view.MONTHLY_REPEAT_CUSTOMERS_SQL),
     (reports.category_basket_share, statistics.CATEGORY_BASKET_SHARE_SQL),
+    (reports.customer_orders, orders_view.FIRST_CUSTOMER_ORDERS_SQL),
 ]
 
 
