@@ -182,3 +182,21 @@ SELECT p.product_id, p.name, p.price FROM products p
 WHERE EXISTS (SELECT 1 FROM product_categories pc JOIN categories c ON c.category_id = pc.category_id
               WHERE pc.product_id = p.product_id)
 """
+
+
+ORDER_HISTORY_SQL = (
+    "WITH lists AS ("
+    + PRODUCT_CATEGORY_LISTS_SQL
+    + """),
+items AS (
+  SELECT l.order_id, l.line_id,
+         {'categories': cl.categories, 'name': p.name, 'price': p.price, 'quantity': l.quantity} AS item
+  FROM order_lines l JOIN products p ON p.product_id = l.product_id JOIN lists cl ON cl.product_id = l.product_id
+)
+SELECT o.order_id, o.customer,
+       COALESCE(list(i.item ORDER BY i.line_id) FILTER (WHERE i.item IS NOT NULL), []) AS products,
+       o.price, o.status, strftime(o.created_at, '%Y-%m-%d %H:%M:%S') AS timestamp
+FROM store_orders o LEFT JOIN items i ON i.order_id = o.order_id
+GROUP BY o.order_id, o.customer, o.price, o.status, o.created_at
+"""
+)

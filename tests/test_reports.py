@@ -31,6 +31,7 @@ CASES = [
     (reports.monthly_repeat_customers, orders_view.MONTHLY_REPEAT_CUSTOMERS_SQL),
     (reports.category_basket_share, statistics.CATEGORY_BASKET_SHARE_SQL),
     (reports.customer_orders, orders_view.FIRST_CUSTOMER_ORDERS_SQL),
+    (reports.order_history, search.ORDER_HISTORY_SQL),
 ]
 
 
