@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketflow.llm.components import connected_components, spanning_labels
-from marketflow.llm.shingles import mix, shingle_set, text_words
+from marketflow.llm.shingles import mix, shingle_set, text_pieces, text_words
 from marketflow.session import materialize
 
 SHINGLE_WORDS = 5
@@ -59,23 +59,13 @@ def band_keys(sketch: np.ndarray, bands: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def _pieces(batches: Iterator[pa.RecordBatch], text: str, most_bytes: int = 16 << 20) -> Iterator[pa.RecordBatch]:
-    """The batches, cut so that a piece holds about `most_bytes` of text or one row."""
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        rows = max(1, int(batch.num_rows * most_bytes / max(batch.column(text).nbytes, most_bytes)))
-        for start in range(0, batch.num_rows, rows):
-            yield batch.slice(start, rows)
-
-
 def _sets(batch: pa.RecordBatch, text: str) -> list[np.ndarray]:
     words, bounds = text_words(batch.column(text))
     return [shingle_set(words[a:b], SHINGLE_WORDS) for a, b in zip(bounds, bounds[1:])]
 
 
 def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _pieces(batches, "text"):
+    for batch in text_pieces(batches, "text"):
         sets = _sets(batch, "text")
         full = [x for x in sets if len(x)]
         keys = iter(band_keys(sketches(full, BANDS * ROWS), BANDS)) if full else iter(())
@@ -91,7 +81,7 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _pieces(batches, "text"):
+    for batch in text_pieces(batches, "text"):
         sets = pa.array([x.tobytes() for x in _sets(batch, "text")], pa.binary())
         yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("id", "tile_group", "parts")), sets], ["id", "tile_group", "parts", "shingles"])
 

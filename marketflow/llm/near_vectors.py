@@ -15,7 +15,7 @@ MIN_COSINE = 0.9
 # Centroids are fitted on at most so many vectors; every vector is then assigned.
 SAMPLE, MAX_CENTROIDS, SHARD_SIZE = 20_000, 1024, 2000
 # Shards that hold each vector, and neighbours that a shard adds to its list.
-OVERLAP, DEGREE, POOL, ALPHA = 4, 16, 48, 1.2
+OVERLAP, DEGREE, POOL, ALPHA = 3, 16, 48, 1.2
 BLOCK = 4096
 # Neighbours that a search looks at from one row, with those that have the row in their own lists.
 MOST_NEIGHBOURS = 48
@@ -182,13 +182,14 @@ def _search(rows: pd.DataFrame, least: float) -> pd.DataFrame:
     shard, homes = int(rows.shard.iloc[0]), np.stack(graph.shards.to_numpy())
     copies = graph.copies.to_numpy()
     out = []
-    width = BEAM
+    # A member of another block is in none of this graph's lists, so no search can start beside it.
+    width = BEAM if rows.block.iloc[0] == rows.graph.iloc[0] else WIDEST_BEAM + 1
     for low in range(0, len(asked), AUDITED):
         part = asked.iloc[low : low + AUDITED]
         queries, own = unit(part.vector), part.id.to_numpy()
         seeds = np.searchsorted(ids, own).clip(max=len(ids) - 1)
         seeds = np.where(ids[seeds] == own, seeds, -1)
-        if width > WIDEST_BEAM:  # the graph fails this task, so all its rows are compared
+        if width > WIDEST_BEAM:
             inside = queries @ vectors.T >= least
         else:
             inside = range_search(vectors, edges, queries, seeds, min(width, len(ids)), least)
@@ -217,9 +218,9 @@ def near_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: s
     Equal vectors count as one with a multiplicity. The others are assigned to their OVERLAP
     nearest centroids; each shard builds a pruned graph, a vector's lists are united, and
     each shard is searched for the neighbours of its own members. Shards beyond BLOCK rows
-    are dealt into blocks, and every block is searched for every other's members. Each task
-    audits its recall on its first queries: it widens its beam while they miss a row, and
-    compares all its rows if the widest beam does.
+    are dealt into blocks, and rows of different blocks are compared by matrix products. Each
+    search audits its recall on its first queries: it widens its beam while they miss a row,
+    and compares all its rows if the widest beam does.
     Every link is verified in double precision.
 
     Vectors that are null, empty, zero or hold null or non-finite components have no links,
@@ -259,8 +260,8 @@ def near_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: s
 def _links(classes: DataFrame, total: int, least: float) -> DataFrame:
     """(id, links, reached) of different vectors of one length, a row per search task."""
     sample = classes.select("id", "vector").orderBy(F.xxhash64("id"), "id").limit(SAMPLE).toPandas()
-    centres = centroids(unit(sample.vector), min(MAX_CENTROIDS, max(1, round(total / SHARD_SIZE)), len(sample)))
-    overlap = min(OVERLAP, 1 + len(centres) // 4)
+    centres = centroids(unit(sample.vector), min(MAX_CENTROIDS, max(1, round(total * OVERLAP / SHARD_SIZE)), len(sample)))
+    overlap = min(OVERLAP, len(centres))
 
     def assign(frames):
         for frame in frames:

@@ -8,13 +8,15 @@ for UTF-8 as they stand, in every language.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
 _U = np.uint64
 _BASE = _U(0x9E3779B97F4A7C15)
 _BASE_INVERSE = _U(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-# Bytes hashed together; longer texts are cut at a word's end and go on in the next piece.
+# Bytes hashed together; a longer text is hashed by itself.
 PIECE_BYTES = 1 << 22
 
 
@@ -99,3 +101,13 @@ def shingle_set(words: np.ndarray, size: int = 5) -> np.ndarray:
         total = (total + words[k : k + len(total)]) * _BASE
         total ^= total >> _U(29)
     return np.unique(mix(total))
+
+
+def text_pieces(batches: Iterator[pa.RecordBatch], text: str, most_bytes: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+    """The batches, cut so that a piece holds about `most_bytes` of text or one row."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = max(1, int(batch.num_rows * most_bytes / max(batch.column(text).nbytes, most_bytes)))
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
