@@ -12,5 +12,7 @@ def fold(id_column: str, folds: int) -> Column:
 
 
 def bounded_sample(rows: DataFrame, id_column: str, most: int) -> DataFrame:
-    """At most `most` rows, the same ones each time: those whose ids hash lowest."""
-    return rows.orderBy(F.xxhash64(id_column), id_column).limit(most)
+    """The rows of at most `most` ids, the same ones each time: those that hash lowest. The ids
+    are chosen first, so no other column is sorted."""
+    ids = rows.select(id_column).distinct().orderBy(F.xxhash64(id_column), id_column).limit(most)
+    return rows.join(ids, id_column)
