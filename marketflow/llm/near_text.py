@@ -155,8 +155,8 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
         F.ceil(F.greatest(F.sum("size") / TILE_SHINGLES, F.count("*") / TILE_DOCUMENTS)).cast("int").alias("parts")
     )
     members = members.join(parts, "tile_group").select("id", "tile_group", "parts")
-    # A repeated id brings its row once.
-    chosen = texts.join(members, "id")
+    # The candidates grow with the corpus, so they are never broadcast.
+    chosen = texts.join(members.hint("merge"), "id")
     sides = (
         chosen.mapInArrow(_set_batches, "id long, tile_group long, parts int, shingles binary")
         .withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
