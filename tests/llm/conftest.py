@@ -1,0 +1,13 @@
+import tempfile
+
+import pytest
+
+from marketflow.session import local_session
+
+
+@pytest.fixture(scope="session")
+def spark():
+    session = local_session(cores=4, shuffle_partitions=4, app="text-tests")
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="text-ckpt-", dir="/tmp"))
+    return session
