@@ -9,13 +9,15 @@ VOID for null).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
 def body_object(body: Column) -> Column:
     """The body as a VARIANT when it is a JSON object, else null; a null,
-    malformed or non-object body then reads as `{}` with every key absent."""
+    malformed or non-object body then reads as `{}` with every key absent. Of a
+    repeated key the last value counts, whatever the session's own setting."""
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = F.try_parse_json(body)
     return F.when(body.rlike(r"^\s*\{") & parsed.isNotNull(), parsed)
 
@@ -65,6 +67,3 @@ def json_array(v: Column, key: str) -> Column:
     """The value as an array of VARIANTs when it is a JSON array, else null."""
     return F.try_variant_get(v, _path(key), "array<variant>")
 
-
-def item_positive_long(item: Column, key: str) -> Column:
-    return json_positive_long(item, key)

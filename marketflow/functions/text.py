@@ -23,8 +23,9 @@ PRICE_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # literal text up to the next comma, or an unquoted field. The line is read
 # with a leading comma so every field is matched together with the comma
 # before it (no empty matches), and `\G` chains each match to the end of the
-# previous one, so the fields tile the whole line.
-CSV_FIELD_PATTERN = r'\G,("(?:[^"]|"")*(?:"[^,]*)?|[^,"][^,]*|)'
+# previous one, so the fields tile the whole line. Possessive repeats keep the
+# matcher from recursing once per character of a long field.
+CSV_FIELD_PATTERN = r'\G,("(?:[^"]|"")*+(?:"[^,]*+)?|[^,"][^,]*+|)'
 
 
 def like_contains_pattern(term: str) -> str:

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketflow.functions.json import field_missing, json_string
-from marketflow.functions.ranking import keyed_running_sums, number_rows_bounded
+from marketflow.functions.ranking import keyed_running_sums, number_rows
 from marketflow.functions.text import is_valid_email
 from marketflow.operators import catalog, lifecycle, order_intake
 from marketflow.operators.accounts import (
@@ -134,7 +134,7 @@ def replay_accounts(reqs: DataFrame, accounts: DataFrame) -> dict[str, DataFrame
     reg_ok = F.col("pre_error").isNull() & F.col("phase2") & ~F.col("held")
     max_user = accounts.agg(F.max("user_id")).first()[0] or 0
     accepted_regs = reg_state.where(reg_ok).select("seq", "kind", "email", "forename", "surname", "credential")
-    accepted = number_rows_bounded(accepted_regs, [F.col("seq").asc()], "user_id", max_user + 1, accepted_regs.count()).withColumn(
+    accepted = number_rows(accepted_regs, [F.col("seq").asc()], "user_id", max_user + 1).withColumn(
         "role", F.when(F.col("kind") == F.lit("register_courier"), F.lit("courier")).otherwise(F.lit("customer"))
     )
     reg_out = reg_state.join(accepted.select("seq", "user_id"), "seq", "left").select(

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketflow.functions.json import json_array, json_present, json_positive_long, json_string
-from marketflow.functions.ranking import number_rows_bounded
+from marketflow.functions.ranking import number_rows
 from marketflow.functions.text import escrow_amount, is_valid_address
 from marketflow.operators.accounts import token_error
 from marketflow.sources.requests import REQUESTS_WITH_BODY_SQL, distinct_requests, with_body
@@ -190,11 +190,8 @@ def place_orders(
     judged = s.withColumn("error", error)
     accepted = judged.where(F.col("error").isNull())
     max_order = max_order_id if max_order_id is not None else store_orders.agg(F.max("order_id")).first()[0] or 0
-    # Sizes of what gets numbered, from the kept requests: a small batch is
-    # numbered in one task, a large one by range partitions.
-    n_orders, n_items = accepted.agg(F.count(F.lit(1)), F.coalesce(F.sum("items"), F.lit(0))).first()
-    numbered = number_rows_bounded(
-        accepted.select("seq", "ts", "actor", "address", "total"), [F.col("seq").asc()], "order_id", max_order + 1, n_orders
+    numbered = number_rows(
+        accepted.select("seq", "ts", "actor", "address", "total"), [F.col("seq").asc()], "order_id", max_order + 1
     )
     numbered = numbered.withColumn("price", F.col("total").cast("decimal(18,2)"))
     outcomes = judged.select("seq", "error").join(numbered.select("seq", "order_id", "price"), "seq", "left")
@@ -208,8 +205,8 @@ def place_orders(
     )
     max_line = max_line_id if max_line_id is not None else order_lines.agg(F.max("line_id")).first()[0] or 0
     items = parse_order_requests(log).join(numbered.select("seq", "order_id"), "seq")
-    new_lines = number_rows_bounded(
-        items, [F.col("seq").asc(), F.col("item_no").asc()], "line_id", max_line + 1, n_items
+    new_lines = number_rows(
+        items, [F.col("seq").asc(), F.col("item_no").asc()], "line_id", max_line + 1
     ).select("line_id", "order_id", "product_id", "quantity")
     new_escrows = numbered.select(
         "order_id",

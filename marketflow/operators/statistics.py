@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketflow.functions.ranking import number_rows_bounded
+from marketflow.functions.ranking import number_rows
 
 COMPLETE = "COMPLETE"
 
@@ -130,12 +130,10 @@ GROUP BY c.name
 """
 
 
-def category_statistics(sales: DataFrame, names_bound: int | None = None) -> DataFrame:
+def category_statistics(sales: DataFrame) -> DataFrame:
     """Category names ranked by sold descending, then name by code point
-    (Spark compares strings by UTF-8 bytes, which is code-point order).
-    `names_bound` (for example the categories table's row count) bounds the
-    number of names; a small bound lets one task rank them."""
-    ranked = number_rows_bounded(sales, [F.col("sold").desc(), F.col("name").asc()], "position", 1, names_bound)
+    (Spark compares strings by UTF-8 bytes, which is code-point order)."""
+    ranked = number_rows(sales, [F.col("sold").desc(), F.col("name").asc()], "position")
     return ranked.select(F.col("position").cast("int").alias("position"), "name")
 
 
@@ -237,14 +235,13 @@ def owner_statistics_report(
     products: DataFrame,
     order_lines: DataFrame,
     store_orders: DataFrame,
-    names_bound: int | None = None,
 ) -> DataFrame:
     """Both owner reports as one table of tagged rows: product rows keyed by
     product_id with (sold, waiting), category rows keyed by rank with (sold, 0)."""
     stats = product_statistics(products, order_lines, store_orders)
     sales = category_sales(categories, product_categories, products, order_lines, store_orders)
-    ranked = number_rows_bounded(
-        sales, [F.col("sold").desc(), F.col("name").asc()], "position", 1, names_bound
+    ranked = number_rows(
+        sales, [F.col("sold").desc(), F.col("name").asc()], "position"
     )
     product_rows = stats.select(
         F.lit("product").alias("report"),

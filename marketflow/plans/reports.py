@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketflow.operators import orders_view, search, statistics
-from marketflow.session import new_run_dir, output_root
+from marketflow.session import materialize, new_run_dir, output_root
 from marketflow.sources.requests import distinct_requests
 from marketflow.sources.tables import load_store, read_table
 
@@ -28,10 +28,8 @@ def category_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_statistics(spark: SparkSession, root: str) -> DataFrame:
-    """The category ranking. The categories table's row count (read from
-    Parquet footers) bounds the number of names to rank."""
-    bound = read_table(spark, root, "categories").count()
-    return statistics.category_statistics(category_sales(spark, root), bound)
+    """The category ranking."""
+    return statistics.category_statistics(category_sales(spark, root))
 
 
 def category_order_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -51,7 +49,7 @@ def owner_statistics_report(spark: SparkSession, root: str) -> DataFrame:
     lines under the output folder, the form the owner's endpoint returns."""
     s = load_store(spark, root)
     report = statistics.owner_statistics_report(
-        s.categories, s.product_categories, s.products, s.order_lines, s.store_orders, s.categories.count()
+        s.categories, s.product_categories, s.products, s.order_lines, s.store_orders
     )
     out = new_run_dir(output_root(spark), "owner_statistics_report")
     report.write.json(out)
@@ -59,14 +57,12 @@ def owner_statistics_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_statistics_json(spark: SparkSession, root: str) -> DataFrame:
-    """Product statistics written as one JSON document per product to a new
-    folder, then read back as (product_id, doc)."""
-    s = load_store(spark, root)
-    stats = statistics.product_statistics(s.products, s.order_lines, s.store_orders)
-    out = new_run_dir(output_root(spark), "product_statistics_json")
-    stats.select("product_id", "name", "sold", "waiting").write.json(out)
-    back = spark.read.schema("product_id BIGINT, name STRING, sold BIGINT, waiting BIGINT").json(out)
-    return statistics.statistics_documents(back)
+    """Product statistics as (product_id, doc), each document also written as a
+    line of JSON to a new folder."""
+    s = load_store(spark, root)
+    documents = materialize(statistics.statistics_documents(statistics.product_statistics(s.products, s.order_lines, s.store_orders)))
+    documents.select("doc").write.text(new_run_dir(output_root(spark), "product_statistics_json"))
+    return documents
 
 
 def approx_product_buyers(spark: SparkSession, root: str) -> DataFrame:

@@ -25,23 +25,26 @@ def check_schema(found: StructType, declared: StructType, name: str) -> None:
 
 def load_store_tables(spark: SparkSession, root: str) -> DataFrame:
     """Read each store table with its declared schema and write a Parquet
-    snapshot of it; returns (table, rows) for every table that matched.
+    snapshot of it; returns (table, rows).
 
     The file schema (from Parquet footers, no data read) is checked first, so
-    a table with a missing or retyped column fails alone and is left out;
-    the others are still read. Parquet reads are split into parallel ranges
+    a table with a missing or retyped column fails alone: the others are
+    still written, and then an error names all that failed. Parquet reads are split into parallel ranges
     by `spark.sql.files.maxPartitionBytes`; JDBC sources use
     `marketflow.sources.jdbc.scan_jdbc` for the same.
     """
     run = new_run_dir(output_root(spark), "store_snapshot")
-    counts = []
+    counts, failed = [], []
     for name in STATE_TABLES:
         declared = schema_of(name)
         path = table_path(root, name)
         try:
             check_schema(spark.read.parquet(path).schema, declared, name)
-        except TableSchemaError:
+        except TableSchemaError as error:
+            failed.append(str(error))
             continue
         out = write_snapshot(spark.read.schema(declared).parquet(path), f"{run}/{name}")
         counts.append((name, spark.read.parquet(out).count()))
+    if failed:
+        raise TableSchemaError("; ".join(failed))
     return spark.createDataFrame(counts, "table STRING, rows BIGINT")

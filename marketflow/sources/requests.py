@@ -15,8 +15,9 @@ from marketflow.functions.json import body_object
 from marketflow.functions.ranking import keyed_running_sums
 
 
-def distinct_requests(log: DataFrame, kinds: list[str] | tuple[str, ...] | None = None) -> DataFrame:
-    """One row per distinct seq, optionally only of the given kinds.
+def distinct_requests(log: DataFrame, kinds: list[str] | tuple[str, ...] | None = None, columns: tuple[str, ...] = ()) -> DataFrame:
+    """One row per distinct seq, optionally only of the given kinds and with only
+    `seq` and the given columns, so that no other is read or shuffled.
 
     Redelivered copies are identical in every column, so a plain `distinct`
     removes them exactly; unlike de-duplicating on `seq` alone (which keeps
@@ -25,6 +26,8 @@ def distinct_requests(log: DataFrame, kinds: list[str] | tuple[str, ...] | None
     """
     if kinds is not None:
         log = log.where(F.col("kind").isin(list(kinds)))
+    if columns:
+        log = log.select("seq", *columns)
     return log.where(F.col("seq").isNotNull()).distinct()
 
 
@@ -73,7 +76,7 @@ def request_volume_by_hour(log: DataFrame) -> DataFrame:
 
     Each distinct (kind, hour, actor) triple is formed first, so even a
     hot caller's rows collapse map-side before the actor count."""
-    reqs = distinct_requests(log).select("kind", F.date_trunc("hour", "ts").alias("hour"), "actor")
+    reqs = distinct_requests(log, columns=("ts", "kind", "actor")).select("kind", F.date_trunc("hour", "ts").alias("hour"), "actor")
     per_actor = reqs.groupBy("kind", "hour", "actor").agg(F.count(F.lit(1)).alias("n"))
     return per_actor.groupBy("kind", "hour").agg(
         F.sum("n").cast("bigint").alias("requests"),
@@ -111,7 +114,7 @@ def top_requesters(log: DataFrame, limit: int = 20) -> DataFrame:
     """The `limit` non-null actors sending the most distinct requests, ties by
     actor; a distributed top-k, then a ranking of `limit` rows."""
     counts = (
-        distinct_requests(log)
+        distinct_requests(log, columns=("actor",))
         .where(F.col("actor").isNotNull())
         .groupBy("actor")
         .agg(F.count(F.lit(1)).cast("bigint").alias("requests"))
@@ -151,7 +154,7 @@ def late_requests(log: DataFrame) -> DataFrame:
     range-partitioned on seq, each range takes its own running maximum and
     adds the maximum of the ranges before it.
     """
-    reqs = distinct_requests(log).where(F.col("ts").isNotNull()).select(
+    reqs = distinct_requests(log, columns=("ts", "kind")).where(F.col("ts").isNotNull()).select(
         "seq", "ts", "kind", F.lit(0).alias("_one_key")
     )
     run = keyed_running_sums(reqs, "_one_key", [F.col("seq").asc()], {"latest": F.col("ts")}, {"latest": "max"})

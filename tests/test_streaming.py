@@ -50,19 +50,19 @@ def test_statistics_stream_job(spark):
 
 def test_load_store_tables_counts_and_schema_check(spark):
     import pyarrow.parquet as pq
-    from marketflow.plans.store import TableSchemaError, check_schema, load_store_tables
-    from marketflow.sources.tables import schema_of
+    from marketflow.plans.store import TableSchemaError, load_store_tables
 
     root = scale_dir("odd")
     got = dict(load_store_tables(spark, root).collect())
     want = {n: pq.read_metadata(f"{root}/{n}.parquet").num_rows for n in got}
     assert got == want and len(got) == 7
-    bad = spark.createDataFrame([], "category_id INT, name STRING").schema
-    try:
-        check_schema(bad, schema_of("categories"), "categories")
-        raise AssertionError("a retyped column must fail")
-    except TableSchemaError:
-        pass
+    retyped = tempfile.mkdtemp(prefix="mf-store-", dir="/tmp")
+    for name in want:
+        table = spark.read.parquet(f"{root}/{name}.parquet")
+        table = table.withColumn("category_id", F.col("category_id").cast("int")) if name == "categories" else table
+        table.write.parquet(f"{retyped}/{name}.parquet")
+    with pytest.raises(TableSchemaError, match="categories: column category_id is int"):
+        load_store_tables(spark, retyped)
 
 
 def _split_log(spark, root, src, parts=3):
@@ -73,14 +73,15 @@ def _split_log(spark, root, src, parts=3):
     return [log.where((F.col("seq") >= lo + i * step) & (F.col("seq") < lo + (i + 1) * step)) for i in range(parts)]
 
 
-def test_lifecycle_stream_survives_restart(spark):
+@pytest.mark.parametrize("arrival", [(0, 1, 2), (2, 0, 1)], ids=["in_order", "late"])
+def test_lifecycle_stream_survives_restart(spark, arrival):
     import model
     from marketflow.streaming import commands
 
     root = scale_dir("odd")
     work = tempfile.mkdtemp(prefix="mf-stream-", dir="/tmp")
     src = os.path.join(work, "log")
-    pieces = _split_log(spark, root, src)
+    pieces = [_split_log(spark, root, src)[i] for i in arrival]
     orders = spark.read.parquet(f"{root}/store_orders.parquet")
     escrows = spark.read.parquet(f"{root}/escrows.parquet")
     base, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
@@ -98,7 +99,7 @@ def test_lifecycle_stream_survives_restart(spark):
     got = {r.seq: (r.order_id, r.kind, r.error) for r in commands.lifecycle_outcomes(spark, base).collect()}
     want, final = model.replay(root)
     assert got == want
-    final_orders, _ = commands.final_lifecycle_state(spark, base, orders, escrows)
+    final_orders, _ = commands.final_lifecycle_state(spark, ckpt, orders, escrows)
     assert {r.order_id: r.status for r in final_orders.collect()} == {k: v[0] for k, v in final.items()}
 
 
@@ -109,8 +110,7 @@ def test_order_stream_matches_batch(spark):
     root = scale_dir("sf0.001")
     got = {r.seq: (r.order_id, r.price, r.error) for r in commands.stream_order_intake(spark, root).collect()}
     assert got == model.place_orders(root)
-    got = {r.seq: (r.order_id, r.kind, r.error) for r in commands.stream_lifecycle_by_batches(spark, root).collect()}
-    assert got == model.replay(root)[0]
+
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd", "sf0.01"])
@@ -123,42 +123,12 @@ def test_catalog_stream_imports_files_in_order(spark, scale):
     assert got == model.import_one_file_at_a_time(root)
 
 
-def test_stateful_lifecycle_stream_survives_restart(spark):
-    import model
-    from marketflow.streaming import lifecycle_state
-
-    root = scale_dir("odd")
-    work = tempfile.mkdtemp(prefix="mf-stream-", dir="/tmp")
-    src = os.path.join(work, "log")
-    pieces = _split_log(spark, root, src)
-    orders = spark.read.parquet(f"{root}/store_orders.parquet")
-    escrows = spark.read.parquet(f"{root}/escrows.parquet")
-    out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
-    schema = spark.read.parquet(f"{root}/request_log.parquet").schema
-
-    def stream():
-        return spark.readStream.schema(schema).option("recursiveFileLookup", "true").option(
-            "maxFilesPerTrigger", 1).parquet(src)
-
-    for i in range(2):
-        pieces[i].write.parquet(os.path.join(src, f"part{i}"))
-    lifecycle_state.start_lifecycle_state_stream(spark, stream(), orders, escrows, out, ckpt).awaitTermination()
-    pieces[2].write.parquet(os.path.join(src, "part2"))
-    lifecycle_state.start_lifecycle_state_stream(spark, stream(), orders, escrows, out, ckpt).awaitTermination()
-    got = {r.seq: (r.order_id, r.kind, r.error) for r in
-           spark.read.schema(lifecycle_state.OUTPUT_SCHEMA).parquet(out).collect()}
-    want, final = model.replay(root)
-    assert got == want
-    final_orders, _ = lifecycle_state.final_state(spark, out, orders, escrows)
-    assert {r.order_id: r.status for r in final_orders.collect()} == {k: v[0] for k, v in final.items()}
-
-
-def test_stateful_lifecycle_job(spark):
+def test_lifecycle_stream_job(spark):
     import model
-    from marketflow.streaming import lifecycle_state
+    from marketflow.streaming import commands
 
     root = scale_dir("sf0.001")
-    got = {r.seq: (r.order_id, r.kind, r.error) for r in lifecycle_state.stream_lifecycle(spark, root).collect()}
+    got = {r.seq: (r.order_id, r.kind, r.error) for r in commands.stream_lifecycle(spark, root).collect()}
     assert got == model.replay(root)[0]
 
 
