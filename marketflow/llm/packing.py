@@ -25,40 +25,15 @@ SEPARATOR = 0
 VOCABULARY = "byte_bpe_50k.tiktoken"
 # How words, numbers and marks part before they are encoded, each with one space before it.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Words that a task remembers the ids of, and documents numbered together.
-MOST_WORDS, NUMBERED_TOGETHER = 500_000, 100_000
-_WHITE = tuple("\t\n\r\v\f\x1c\x1d\x1e\x1f\x85\xa0     　") + tuple(map(chr, range(0x2000, 0x200B)))
+# Pieces that are ranked together.
+NUMBERED_TOGETHER = 100_000
 
 
-class TextEncoder:
-    """Token ids of whole texts. Between two characters that aren't white space, a single space
-    always begins a new word, so such words are encoded once and remembered."""
-
-    def __init__(self, path: str):
-        with open(path, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._encoding = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self._known: defaultdict[str, bytes] = self._empty()
-
-    def _empty(self) -> defaultdict[str, bytes]:
-        encode = self._encoding.encode_ordinary
-
-        class Words(defaultdict):
-            def __missing__(self, word: str) -> bytes:
-                ids = self[word] = np.array(encode(word), "<u4").tobytes()
-                return ids
-
-        return Words()
-
-    def __call__(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit numbers."""
-        if len(self._known) > MOST_WORDS:
-            self._known = self._empty()
-        first, *words = text.split(" ")
-        if "" in words or first == "" or any(w[0] in _WHITE or w[-1] in _WHITE for w in words) or first[-1] in _WHITE:
-            return np.array(self._encoding.encode_ordinary(text), "<u4").tobytes()
-        known = self._known
-        return known[first] + b"".join([known[w] for w in map(" ".__add__, words)])
+def text_encoder(path: str) -> tiktoken.Encoding:
+    """The encoder of a file of ranks, each token with its id."""
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("text", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def token_pieces(documents: DataFrame, vocabulary: str, most: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -67,12 +42,11 @@ def token_pieces(documents: DataFrame, vocabulary: str, most: int = SEQUENCE_TOK
     `documents` has columns id and text; a null text is empty."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = TextEncoder(vocabulary)
-        end = np.array([SEPARATOR], "<u4").tobytes()
+        encode = text_encoder(vocabulary).encode_ordinary
         for batch in text_pieces(batches, "text"):
             rows = []
             for id_, text in zip(batch.column("id").to_pylist(), batch.column("text").to_pylist()):
-                ids = encode(text or "") + end
+                ids = np.array([*encode(text or ""), SEPARATOR], "<u4").tobytes()
                 size = len(ids) // 4
                 stops = range((size - 1) % most + 1, size + 1, most)
                 for piece, stop in enumerate(stops):
