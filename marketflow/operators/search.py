@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketflow.functions.text import matches_term, order_timestamp
+from marketflow.session import materialize
 
 
 def like_filter_products(products: DataFrame, term: str = "") -> DataFrame:
@@ -132,13 +133,13 @@ def order_history(
     categories: DataFrame,
 ) -> DataFrame:
     """One history record per order: its lines (catalog name and price,
-    quantity, category list) sorted by line_id, plus total, status and time."""
+    quantity, category list) sorted by line_id, plus total, status and time.
+
+    Products get their category lists in a table written first. Lines then meet it in
+    one join of two plain shuffles, where adaptive execution can split a best-seller."""
     lists = product_category_lists(products, product_categories, categories)
-    items = (
-        order_lines.select("line_id", "order_id", "product_id", "quantity")
-        .join(products.select("product_id", "name", "price"), "product_id")
-        .join(lists, "product_id")
-    )
+    listed = materialize(products.select("product_id", "name", "price").join(lists, "product_id"))
+    items = order_lines.select("line_id", "order_id", "product_id", "quantity").join(listed, "product_id")
     per_order = items.groupBy("order_id").agg(
         F.array_sort(
             F.collect_list(F.struct("line_id", "categories", "name", "price", "quantity"))

@@ -10,6 +10,7 @@ from marketflow.operators import orders_view, search, statistics
 from marketflow.session import materialize, new_run_dir, output_root
 from marketflow.sources.requests import distinct_requests
 from marketflow.sources.tables import load_store, read_table
+from marketflow.sources.views import CATEGORY_RANKING_SQL, sql_over_views
 
 
 def product_statistics(spark: SparkSession, root: str) -> DataFrame:
@@ -27,6 +28,11 @@ def category_sales(spark: SparkSession, root: str) -> DataFrame:
     return statistics.category_sales(s.categories, s.product_categories, s.products, s.order_lines, s.store_orders)
 
 
+def category_sales_by_sql(spark: SparkSession, root: str) -> DataFrame:
+    """Category sales stated in SQL over the store's views, as an analyst would write them."""
+    return sql_over_views(spark, load_store(spark, root), CATEGORY_RANKING_SQL)
+
+
 def category_statistics(spark: SparkSession, root: str) -> DataFrame:
     """The category ranking."""
     return statistics.category_statistics(category_sales(spark, root))
