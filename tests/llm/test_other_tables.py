@@ -1,6 +1,7 @@
 """Vector search, URL rules and chat formatting on small made-up rows."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,6 +42,24 @@ def test_near_vectors_equal_brute_force(spark, vectors):
     assert (got.n_links[len(usable) :] == 0).all() and got.kept[len(usable) :].all()
 
 
+def test_near_vectors_miss_no_link_in_a_large_table(spark):
+    """Pairs just above the threshold among vectors without clusters, and chains of them."""
+    random = np.random.default_rng(8)
+    rows = random.normal(size=(8_000, 64))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    aside = random.normal(size=rows.shape)
+    aside -= (aside * rows).sum(axis=1, keepdims=True) * rows
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    turned = [0.905 * rows + np.sqrt(1 - 0.905**2) * side for side in (aside, -aside)]
+    # The middle of each chain of three has the largest id.
+    table = np.concatenate([*turned, rows])
+    ids = np.arange(len(table))
+    df = spark.createDataFrame(pd.DataFrame({"vec_id": ids, "embedding": list(table)}))
+    got = near_vectors(df).toPandas().sort_values("vec_id")
+    assert got.n_links.tolist() == [1] * 16_000 + [2] * 8_000
+    assert (got.component_id == ids % 8_000).all() and (got.kept == (ids < 8_000)).all()
+
+
 def test_longest_rule_decides(spark):
     rules = spark.createDataFrame([("net", "/", "block"), ("a.net", "/en/x", "allow"), ("b.net", "", "allow")], "host string, path string, verdict string")
     urls = {
