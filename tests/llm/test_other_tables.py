@@ -60,6 +60,14 @@ def test_near_vectors_miss_no_link_in_a_large_table(spark):
     assert (got.component_id == ids % 8_000).all() and (got.kept == (ids < 8_000)).all()
 
 
+def test_near_vectors_count_every_link_once(spark):
+    """Vectors with hundreds of links each."""
+    rows = np.random.default_rng(9).normal(size=(4_000, 5))
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    got = near_vectors(spark.createDataFrame(pd.DataFrame({"vec_id": np.arange(len(rows)), "embedding": list(rows)}))).toPandas()
+    assert got.sort_values("vec_id").n_links.tolist() == ((unit @ unit.T >= 0.9).sum(axis=1) - 1).tolist()
+
+
 def test_longest_rule_decides(spark):
     rules = spark.createDataFrame([("net", "/", "block"), ("a.net", "/en/x", "allow"), ("b.net", "", "allow")], "host string, path string, verdict string")
     urls = {
