@@ -8,6 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +18,6 @@ from marketflow.session import materialize
 
 # Bytes that a letter's probability depends on, and what a count gives up to the shared model.
 CONTEXT, DISCOUNT = 5, 0.75
-# Places of the score table that tasks receive, and the least log ratio worth a place.
-TABLE_BITS, LEAST_RATIO = 21, 0.3
 # Documents that the final curve from ratios to probabilities is fitted on, at most.
 CALIBRATION_ROWS = 20_000
 _U = np.uint64
@@ -120,37 +119,68 @@ def letter_model(labelled: DataFrame) -> DataFrame:
     return known.select(F.col("gram").alias("key"), F.log(probability("toxic") / probability("ordinary")).alias("ratio"))
 
 
-def score_table(model: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The model as two arrays of 2 ** TABLE_BITS places: the ratio, and 16 bits of the key that
-    has the place. Of keys that meet in one place, the one that tells more has it."""
-    place = F.shiftrightunsigned("key", 64 - TABLE_BITS).cast("int")
-    best = model.where(F.abs("ratio") >= LEAST_RATIO).groupBy(place.alias("place")).agg(F.max_by(F.struct("key", "ratio"), F.struct(F.abs("ratio"), "key")).alias("best"))
-    rows = best.select("place", F.col("best.key").bitwiseAND(0xFFFF).cast("int").alias("tag"), F.col("best.ratio").cast("float").alias("ratio")).toPandas()
-    ratios, tags = np.zeros(1 << TABLE_BITS, np.float32), np.zeros(1 << TABLE_BITS, np.uint16)
-    ratios[rows.place], tags[rows.place] = rows.ratio, rows.tag
-    return ratios, tags
-
-
-def text_ratios(texts: pa.Array, table: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """For each text, log ratios of toxic to ordinary: the largest of one word, the largest mean
-    per letter of one word, and the mean of all its words. Texts without words have zeros."""
-    ratios, tags = table
-    out = np.zeros((len(texts), 3))
-    encoded = [(t or "").encode() for t in texts.to_pylist()]
-    data = np.frombuffer(b" " + b" ".join(encoded) + b" ", np.uint8)
-    places, gram = letter_grams(data, False)
-    if not len(places):
-        return out
-    at = (gram >> _U(64 - TABLE_BITS)).astype(np.int64)
-    values = np.where(tags[at] == (gram & _U(0xFFFF)).astype(np.uint16), ratios[at], 0)
-    starts = np.flatnonzero(np.concatenate([[True], _CANON[data[places[:-1]]] == 32]))
-    words = np.add.reduceat(values, starts)
-    letters = np.diff(np.append(starts, len(places)))
-    ends = np.cumsum([len(e) + 1 for e in encoded])
-    rows = np.searchsorted(ends, places[starts])
-    first = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
-    out[rows[first]] = np.stack([np.maximum.reduceat(words, first), np.maximum.reduceat(words / letters, first), np.add.reduceat(words, first) / np.diff(np.append(first, len(rows)))], 1)
-    return out
+def _word_places(columns: list[str]):
+    """For mapInArrow: a row for each different word of a piece of the documents, with the documents
+    that it stands in, once for each time. A piece's first row, an empty word, has `columns` of
+    all its documents."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, batch in enumerate(text_pieces(batches, "text")):
+            index: defaultdict[str, int] = defaultdict()
+            index.default_factory = index.__len__
+            index[""]
+            words = [np.fromiter(map(index.__getitem__, (t or "").split()), np.int64) for t in batch.column("text").to_pylist()]
+            documents = np.repeat(np.arange(len(words), dtype=np.int32), [len(w) for w in words])
+            every = np.concatenate(words)
+            ends = np.cumsum(np.bincount(every, minlength=len(index)))
+            carried = pa.StructArray.from_arrays([batch.column(c) for c in columns], columns)
+            first = np.full(len(index) + 1, len(words), np.int32)
+            first[0] = 0
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.full(len(index), (TaskContext.get().partitionId() << 32) + number)),
+                    pa.array(list(index), pa.string()),
+                    pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), documents[np.argsort(every, kind="stable")]),
+                    pa.ListArray.from_arrays(first, carried),
+                ],
+                ["piece", "word", "documents", "carried"],
+            )
+
+    return place
+
+
+def _word_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        words = [w.encode() for w in batch.column("word").to_pylist()]
+        places, gram = letter_grams(np.frombuffer(b" " + b" ".join(words) + b" ", np.uint8), False)
+        word = np.searchsorted(np.cumsum([len(w) + 1 for w in words]), places)
+        yield pa.RecordBatch.from_arrays([batch.column("word_key").take(pa.array(word)), pa.array(gram.view(np.int64))], ["word_key", "key"])
+
+
+def word_ratios(words: DataFrame, model: DataFrame) -> DataFrame:
+    """(word_key, ratio): the log ratio of each different word, summed over its letters. Words of
+    which the model knows no letter are left out."""
+    keyed = words.select("word").distinct().select(F.xxhash64("word").alias("word_key"), "word")
+    return keyed.mapInArrow(_word_grams, "word_key long, key long").join(model, "key").groupBy("word_key").agg(F.sum("ratio").alias("ratio"))
+
+
+def document_ratios(table: pa.Table) -> tuple[pa.StructArray, np.ndarray]:
+    """What a piece carries of its documents, and for each of them log ratios of toxic to ordinary:
+    the largest of one word, the largest mean per letter of one word, and the mean of all its
+    words. Documents without words have zeros."""
+    carried, documents = (pa.concat_arrays(table.column(c).chunks) for c in ("carried", "documents"))
+    carried, times = carried.flatten(), documents.value_lengths().to_numpy()
+    rows = documents.flatten().to_numpy()
+    ratio = table.column("ratio").to_numpy()
+    out = np.full((len(carried), 3), -np.inf)
+    np.maximum.at(out[:, 0], rows, np.repeat(ratio, times))
+    np.maximum.at(out[:, 1], rows, np.repeat(ratio / table.column("letters").to_numpy(), times))
+    many = np.bincount(rows, minlength=len(out))
+    out[:, 2] = np.bincount(rows, np.repeat(ratio, times), len(out)) / np.maximum(many, 1)
+    out[many == 0] = 0
+    return carried, out
 
 
 def fit_curve(features: np.ndarray, labels: np.ndarray, rounds: int = 50) -> np.ndarray:
@@ -169,20 +199,32 @@ def curve(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(features @ weights[:-1] + weights[-1], -30, 30)))
 
 
-def score_texts(documents: DataFrame, table: tuple[np.ndarray, np.ndarray], weights: np.ndarray | None, columns: list[str]) -> DataFrame:
+def score_texts(documents: DataFrame, model: DataFrame, weights: np.ndarray | None, columns: list[str]) -> DataFrame:
     """`columns` of each document with its score, or with the ratios if there are no weights yet.
-    `documents` has the text as `text`."""
-    shared = documents.sparkSession.sparkContext.broadcast(table)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_pieces(batches, "text", 2 << 20):
-            ratios = text_ratios(batch.column("text"), shared.value)
-            made = pa.array(curve(ratios, weights)) if weights is not None else pa.array(list(ratios))
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), made], [*columns, "score"])
+    `documents` has the text as `text`.
 
+    The model and the words stay distributed: each different word is scored once, and its score
+    joins the pieces of the corpus that have it."""
     kinds = dict(documents.dtypes)
+    carried = ", ".join(f"`{c}`: {kinds[c]}" for c in columns)
+    words = materialize(
+        documents.select(*columns, "text").mapInArrow(
+            _word_places(columns), f"piece long, word string, documents array<int>, carried array<struct<{carried}>>"
+        )
+    )
+
+    def score(table: pa.Table) -> pa.Table:
+        kept, ratios = document_ratios(table)
+        made = pa.array(curve(ratios, weights)) if weights is not None else pa.array(list(ratios))
+        return pa.Table.from_arrays([*kept.flatten(), made], [*columns, "score"])
+
+    scored = words.withColumn("word_key", F.xxhash64("word")).join(word_ratios(words, model), "word_key", "left")
     schema = ", ".join(f"`{c}` {kinds[c]}" for c in columns) + f", score {'double' if weights is not None else 'array<double>'}"
-    return documents.select(*columns, "text").mapInArrow(score, schema)
+    return (
+        scored.select("piece", F.coalesce("ratio", F.lit(0.0)).alias("ratio"), (F.octet_length("word") + 1).alias("letters"), "documents", "carried")
+        .groupBy("piece")
+        .applyInArrow(score, schema)
+    )
 
 
 def toxicity_scores(documents: DataFrame, labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -200,12 +242,12 @@ def toxicity_scores(documents: DataFrame, labelled: DataFrame, id_column: str =
     target = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     # The curve is fitted on documents that the letter models have not seen.
     model_rows, curve_rows = (rows.where(c) for c in ("pmod(xxhash64(id), 5) > 0", "pmod(xxhash64(id), 5) = 0"))
-    table = score_table(letter_model(model_rows))
-    seen = score_texts(bounded_sample(curve_rows, "id", CALIBRATION_ROWS), table, None, ["id", "toxic"]).toPandas()
+    model = materialize(letter_model(model_rows))
+    seen = score_texts(bounded_sample(curve_rows, "id", CALIBRATION_ROWS), model, None, ["id", "toxic"]).toPandas()
     if seen.toxic.nunique() < 2:
         return target.select(F.col("id").alias(id_column), F.lit(0.0).alias("score"))
     weights = fit_curve(np.stack(seen.score), seen.toxic.to_numpy())
-    return score_texts(target, table, weights, ["id"]).withColumnRenamed("id", id_column)
+    return score_texts(target, model, weights, ["id"]).withColumnRenamed("id", id_column)
 
 
 def labelled_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,8 @@ from marketflow.llm.packing import VOCABULARY, pack
 from marketflow.llm.personal_data import SpanModel, find_personal_data, fixed_spans, redact
 from marketflow.llm.quality import document_quality, quality_scores
 from marketflow.llm.sentence_pieces import MODEL, encode_texts, read_pieces
-from marketflow.llm.toxicity import document_toxicity, toxicity_scores
+from marketflow.llm.toxicity import document_toxicity, letter_grams, letter_model, score_texts, toxicity_scores
+from marketflow.session import materialize
 
 SCHEMA = "doc_id long, text string, score string, id string"
 DATA = os.environ["TEST_DATA_DIR"]
@@ -105,6 +106,26 @@ def test_scores_without_labels(spark, documents, score, label):
     assert score(documents, labelled).count() == len(texts())
 
 
+def test_toxicity_keeps_the_whole_model(spark):
+    """Every made-up word counts, with the sum of the model's ratios for its letters."""
+    rng = random.Random(4)
+    words = ["".join(rng.choice("abcdefghij") for _ in range(8)) for _ in range(3000)]
+    labelled = spark.createDataFrame([(" ".join(words[i : i + 30]), i // 30 % 2) for i in range(0, 3000, 30)], "text string, toxic int")
+    model = materialize(letter_model(labelled))
+    ratios = {r.key: r.ratio for r in model.collect()}
+
+    def ratio(word):
+        _, grams = letter_grams(np.frombuffer(f" {word} ".encode(), np.uint8), False)
+        return sum(ratios[g] for g in grams.view(np.int64).tolist())
+
+    rows = dict(enumerate([None, "", *(f"{a} {b} {b}" for a, b in zip(words, words[1:]))]))
+    got = score_texts(spark.createDataFrame(list(rows.items()), "id long, text string"), model, None, ["id"]).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        each = [ratio(w) for w in (rows[r.id] or "").split()] or [0.0]
+        assert np.allclose(r.score, [max(each), max(each) / 9, np.mean(each)])
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert near_duplicates(empty).count() == 0
