@@ -208,7 +208,7 @@ def score_texts(documents: DataFrame, model: DataFrame, weights: np.ndarray | No
     kinds = dict(documents.dtypes)
     carried = ", ".join(f"`{c}`: {kinds[c]}" for c in columns)
     words = materialize(
-        documents.select(*columns, "text").mapInArrow(
+        documents.select(*columns, F.lower("text").alias("text")).mapInArrow(
             _word_places(columns), f"piece long, word string, documents array<int>, carried array<struct<{carried}>>"
         )
     )

@@ -126,6 +126,16 @@ def test_toxicity_keeps_the_whole_model(spark):
         assert np.allclose(r.score, [max(each), max(each) / 9, np.mean(each)])
 
 
+def test_toxicity_is_the_same_in_capitals(spark):
+    """Made-up words with letters outside ASCII."""
+    rng = random.Random(6)
+    words = ["".join(rng.choice("бвгдежзиαβγδéü") for _ in range(6)) for _ in range(200)]
+    labelled = spark.createDataFrame([(w, i % 2) for i, w in enumerate(words)], "text string, toxic int")
+    rows = [(i, t) for i, w in enumerate(words) for t in (w, w.upper())]
+    got = score_texts(spark.createDataFrame(rows, "id long, text string"), letter_model(labelled), None, ["id"]).toPandas()
+    assert len({(i, *s) for i, s in zip(got.id, got.score)}) == len(words) and all(any(s) for s in got.score)
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert near_duplicates(empty).count() == 0
