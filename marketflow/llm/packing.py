@@ -4,6 +4,7 @@ lengths, solved by multiplicative weights and rounded."""
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections import defaultdict
 from collections.abc import Iterator
@@ -30,10 +31,13 @@ NUMBERED_TOGETHER = 100_000
 
 
 def text_encoder(path: str) -> tiktoken.Encoding:
-    """The encoder of a file of ranks, each token with its id."""
+    """The encoder of a file of ranks, each token with its id. The tokenizer's JSON file beside it
+    names the tokens that stand for a whole string, such as <|endoftext|>."""
+    with open(os.path.splitext(path)[0] + ".json", encoding="utf-8") as file:
+        added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("text", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("text", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
 def token_pieces(documents: DataFrame, vocabulary: str, most: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -42,11 +46,11 @@ def token_pieces(documents: DataFrame, vocabulary: str, most: int = SEQUENCE_TOK
     `documents` has columns id and text; a null text is empty."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = text_encoder(vocabulary).encode_ordinary
+        encoder = text_encoder(vocabulary)
         for batch in text_pieces(batches, "text"):
             rows = []
             for id_, text in zip(batch.column("id").to_pylist(), batch.column("text").to_pylist()):
-                ids = np.array([*encode(text or ""), SEPARATOR], "<u4").tobytes()
+                ids = np.array([*encoder.encode(text or "", allowed_special="all"), SEPARATOR], "<u4").tobytes()
                 size = len(ids) // 4
                 stops = range((size - 1) % most + 1, size + 1, most)
                 for piece, stop in enumerate(stops):

@@ -28,7 +28,7 @@ def texts(seed=1):
     rng = random.Random(seed)
     word = lambda: "".join(rng.choice("abcdeé") for _ in range(rng.randint(1, 7)))
     base = [word() for _ in range(60)]
-    out = [None, "", "  \n ", "One", "one", "x" * 5000, "a  b\t\n c ", "▁ 🙂", "one two three four five", "ONE two three four\tfive"]
+    out = [None, "", "  \n ", "One", "one", "x" * 5000, "a  b\t\n c ", "▁ 🙂", "a<|endoftext|>b", "one two three four five", "ONE two three four\tfive"]
     for _ in range(60):
         if rng.random() < 0.5:
             base = base[:]
@@ -61,7 +61,6 @@ def test_near_duplicates_equal_brute_force(documents):
 
 def test_packing_keeps_every_token(documents):
     tokenizer = Tokenizer.from_file(os.path.join(TOKENIZERS, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     rows = pack(documents, os.path.join(TOKENIZERS, VOCABULARY), most=64).toPandas()
     for i, text in enumerate(texts()):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
