@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,13 +29,12 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 # Formats that people use to write the same things otherwise.
-_CANDIDATES = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+(?: ?[\[(]at[\])] ?| at )[A-Za-z0-9-]+(?:(?: ?[\[(]dot[\])] ?| dot )[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"(?<![\w.])[0-9]{1,3}(?:(?:\[\.\]|\(\.\)| \. )[0-9]{1,3}){3}(?![\w.])"),
-    "card": re.compile(r"(?<![\w./-])[0-9]{4}(?:[./_][0-9]{4}){3}(?![\w/-])"),
-    "phone": re.compile(r"(?<![\w+./-])\(?[0-9]{2,4}\)?[ .-]{1,2}[0-9]{3,4}(?:[ .-][0-9]{2,4}){0,2}(?![\w/-])"),
-}
-_SPELT_DOT = re.compile(r"[ (\[]dot[ )\]]")
+_SPELT_IP = re.compile(r"(?<![\w.])[0-9]{1,3}(?:(?:\[\.\]|\(\.\)| \. )[0-9]{1,3}){3}(?![\w.])")
+# What follows the name in an address with a spelt at: the dots may be spelt or not.
+_SPELT_AT = re.compile(r"(?i)(?: ?[\[({] ?at ?[\])}] ?| at )[a-z0-9-]+(?:(?:\.| ?[\[({] ?dot ?[\])}] ?| dot )[a-z0-9-]+)+")
+_DIGITS = re.compile(r"[0-9]+")
+_DIGIT_RUN = re.compile(r"(?<!\w)[0-9]+(?:[ ()./_-]{1,3}[0-9]+)*(?!\w)")
+_DIGIT_BEFORE, _DIGIT_AFTER = re.compile(r"[0-9][ ()./_-]{1,3}$"), re.compile(r"[ ()./_-]{1,3}[0-9]")
 _HINT = re.compile(r"(?i)\b(?:call|phone|tel|fax|mobile|card|visa|e-?mail|contact|ip)\b")
 
 
@@ -71,9 +71,30 @@ def fixed_spans(text: str) -> list[Span]:
 
 
 def candidate_spans(text: str) -> list[Span]:
-    """Spans, which may overlap, in any format that might be personal data."""
-    kinds = (("email",) if _SPELT_DOT.search(text) else ()) + (KINDS[1:] if _DIGIT.search(text) else ())
-    return [(kind, *m.span()) for kind in kinds for m in _CANDIDATES[kind].finditer(text)]
+    """Spans, which may overlap, in any format that might be personal data: names before a spelt at,
+    and groups of digits that stand together, 7 to 15 digits as a phone and 14 to 19 as a card."""
+    found: list[Span] = []
+    for m in _SPELT_AT.finditer(text):
+        start = m.start()
+        while start and text[start - 1] in _LOCAL:
+            start -= 1
+        if start < m.start():
+            found.append(("email", start, m.end()))
+    if not _DIGIT.search(text):
+        return found
+    found += [("ip", *m.span()) for m in _SPELT_IP.finditer(text)]
+    for run in _DIGIT_RUN.finditer(text):
+        groups = [m.span() for m in _DIGITS.finditer(text, *run.span())]
+        for first, (start, _) in enumerate(groups):
+            size = 0
+            for k in range(first, len(groups)):
+                size += groups[k][1] - groups[k][0]
+                if size > 19:
+                    break
+                end = groups[k][1]
+                begin = start - 1 if start and text[start - 1] == "(" and ")" in text[start:end] else start
+                found += [(kind, begin, end) for kind, least, most in (("phone", 7, 15), ("card", 14, 19)) if least <= size <= most]
+    return found
 
 
 def span_features(text: str, start: int, end: int) -> list[float]:
@@ -86,30 +107,38 @@ def span_features(text: str, start: int, end: int) -> list[float]:
         float(all(g and int(g) <= 255 for g in groups)), float(bool(digits) and passes_luhn(digits)),
         float("(" in span or "[" in span), len(set(re.sub(r"\w", "", span))), float(groups[0][:2] in ("19", "20")),
         float(bool(_HINT.search(before))), float(before[-1:].isspace() or not before), float(text[end : end + 1].isalnum()),
+        float(digits[:1] or 0), float(len(groups[-1]) == 4 and groups[-1][:2] in ("19", "20")),
+        float(bool(_DIGIT_BEFORE.search(before))), float(bool(_DIGIT_AFTER.match(text, end))),
+        float("." in span), float(" AT " in span),
     ]
 
 
 def _rewritten(kind: str, span: str, random: np.random.Generator) -> str:
     """The same value in one of the formats that candidates have."""
     if kind == "email":
-        at, dot = ((" at ", " dot "), ("(at)", "(dot)"), (" [at] ", " [dot] "))[random.integers(3)]
+        at = (" at ", " AT ", "(at)", " (at) ", "[at]", " [at] ")[random.integers(6)]
+        dot = (".", " dot ", " DOT ", "(dot)", "[dot]", " [dot] ")[random.integers(6)]
         name, _, domain = span.partition("@")
+        if random.integers(2):
+            # One source's addresses may all be long and have digits, which others lack.
+            name = re.sub("[^A-Za-z]", "", name)[:5] or name
+            domain = ".".join(domain.split(".")[-2:])
         return name + at + domain.replace(".", dot)
     if kind == "ip":
         return span.replace(".", ("[.]", "(.)", " . ")[random.integers(3)])
     digits = _digits(span)
     if kind == "card":
-        return ("/._"[random.integers(3)]).join(digits[i : i + 4] for i in range(0, 16, 4))
+        return ("/._"[random.integers(3)]).join(digits[i : i + 4] for i in range(0, len(digits), 4))
     a, b, c = digits[-10:-7], digits[-7:-4], digits[-4:]
-    return (f"({a}) {b}-{c}", f"{a}-{b}-{c}", f"{a}.{b}.{c}", f"{a} {b} {c}")[random.integers(4)]
+    return (f"({a}) {b}-{c}", f"{a}-{b}-{c}", f"{a}.{b}.{c}", f"{a} {b} {c}", f"({a}){b}-{c}", f"{a}{b}{c}", f"0{a}{b[0]} {b[1:]}{c}")[random.integers(7)]
 
 
 # Formats of numbers that aren't personal; each # becomes a digit. In the last, words.
 _HARMLESS = {
-    "phone": ("20##-##", "20##-20##", "19##-20##", "## ###", "### ###", "#### ####", "##.###", "###.###", "## ### ###", "### ### ###", "20## 20## ##", "##-###"),
+    "phone": ("20##-20##", "19##-20##", "#### ####", "### ### ###", "20## 20## ##", "20##-0#-1#", "1#.0#.20##", "20##0#1#", "1#########", "#.###.###", "20##-1#-2# 1#"),
     "card": ("####/####/####/####", "20##.20##.20##.20##"),
     "ip": ("###[.]###[.]###[.]###", "9## . 9## . 9## . 9##"),
-    "email": ("look at it dot dot", "at at that dot point"),
+    "email": ("look at it dot dot", "is at that dot point", "stop at once.Then", "are at home.They"),
 }
 
 
@@ -117,40 +146,58 @@ class SpanModel(NamedTuple):
     trees: dict[str, list[Tree]]
     thresholds: dict[str, float]
 
-    def added(self, text: str, fixed: list[Span]) -> list[Span]:
-        """Candidates that the trees accept, the surest first where they overlap, and none that
-        overlaps a span in a fixed format."""
-        scored = []
-        for kind, start, end in candidate_spans(text):
-            if kind in self.trees and not any(a < end and start < b for _, a, b in fixed):
-                score = float(tree_scores(self.trees[kind], np.array([span_features(text, start, end)]))[0])
-                if score >= self.thresholds[kind]:
-                    scored.append((-score, start, end, kind))
-        taken: list[Span] = []
-        for _, start, end, kind in sorted(scored):
-            if not any(a < end and start < b for _, a, b in taken):
-                taken.append((kind, start, end))
-        return taken
+    def added(self, texts: list[str], fixed: list[list[Span]]) -> list[list[Span]]:
+        """For each text, candidates that the trees accept, the surest and then the longest first
+        where they overlap, and none that overlaps a span in a fixed format."""
+        found: dict[str, list[tuple[int, int, int]]] = {kind: [] for kind in self.trees}
+        for row, (text, known) in enumerate(zip(texts, fixed)):
+            for kind, start, end in candidate_spans(text):
+                if kind in found and not any(a < end and start < b for _, a, b in known):
+                    found[kind].append((row, start, end))
+        scored: list[list[tuple[float, int, int, str]]] = [[] for _ in texts]
+        for kind, spans in found.items():
+            for low in range(0, len(spans), 10_000):
+                part = spans[low : low + 10_000]
+                scores = tree_scores(self.trees[kind], np.array([span_features(texts[row], start, end) for row, start, end in part]))
+                for (row, start, end), score in zip(part, scores.tolist()):
+                    if score >= self.thresholds[kind]:
+                        scored[row].append((-score, start - end, start, kind))
+        out = []
+        for accepted in scored:
+            taken: list[Span] = []
+            for _, size, start, kind in sorted(accepted):
+                if not any(a < start - size and start < b for _, a, b in taken):
+                    taken.append((kind, start, start - size))
+            out.append(taken)
+        return out
 
 
 def fit_spans(examples: list[tuple[str, str, str, str]]) -> SpanModel:
     """Learns from found spans (kind, text before, span, text after): each is written in another
-    format, and a harmless number or phrase is put in its place. A kind's threshold is the least
+    format, and a harmless number or phrase is put in its place; a part of a span is no span. A kind's threshold is the least
     at which PRECISION holds on a fifth of them that was set aside."""
     random = np.random.default_rng(3)
     trees, thresholds = {}, {}
     for kind in KINDS:
-        rows, labels = [], []
-        for _, before, span, after in (e for e in examples if e[0] == kind):
+        rows, labels, sources = [], [], []
+        for source, (_, before, span, after) in enumerate(e for e in examples if e[0] == kind):
             forms = _HARMLESS[kind]
             harmless = re.sub("#", lambda m: str(random.integers(10)), forms[random.integers(len(forms))])
-            for label, put in ((1, _rewritten(kind, span, random)), (0, harmless)):
-                rows.append(span_features(before + put + after, len(before), len(before) + len(put)))
+            if kind == "card" and passes_luhn(_digits(harmless)):
+                harmless = harmless[:-1] + str((int(harmless[-1]) + 1) % 10)
+            written = _rewritten(kind, span, random)
+            whole = (len(before), len(before) + len(written))
+            text = before + written + after
+            parts = [(a, b) for k, a, b in candidate_spans(text) if k == kind and whole[0] <= a and b <= whole[1] and (a, b) != whole]
+            made = [(1, text, *whole), (0, before + harmless + after, len(before), len(before) + len(harmless)), *((0, text, *x) for x in parts[:1])]
+            for label, *place in made:
+                rows.append(span_features(*place))
                 labels.append(label)
-        if len(rows) < 50:
+                sources.append(source)
+        if sum(labels) < 25:
             continue
         x, y = np.array(rows), np.array(labels)
-        aside = np.arange(len(y)) // 2 % 5 == 0
+        aside = np.array(sources) % 5 == 0
         trees[kind] = fit_trees(x[~aside], y[~aside])
         scores = tree_scores(trees[kind], x[aside])
         order = np.argsort(-scores)
@@ -190,7 +237,7 @@ def find_personal_data(documents: DataFrame, model: SpanModel, id_column: str =
         for batch in text_pieces(batches, "text"):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             fixed = [fixed_spans(t) for t in texts]
-            added = [sorted(model.added(t, f), key=lambda s: (s[1], KINDS.index(s[0]))) for t, f in zip(texts, fixed)]
+            added = [sorted(a, key=lambda s: (s[1], KINDS.index(s[0]))) for a in model.added(texts, fixed)]
             columns = [pa.array([[dict(zip(("kind", "start", "end"), s)) for s in row] for row in rows], kind) for rows in (fixed, added)]
             yield pa.RecordBatch.from_arrays([batch.column("id"), *columns], [id_column, "fixed", "added"])
 
@@ -205,19 +252,22 @@ def redact(documents: DataFrame, model: SpanModel, text_column: str = "text") ->
 
     @F.pandas_udf("string")
     def cleaned(texts):
-        return texts.map(lambda t: redacted(t, model) if t else t)
+        return pd.Series(redacted(texts.tolist(), model), texts.index, object)
 
     return documents.withColumn(text_column, cleaned(F.col(text_column)))
 
 
-def redacted(text: str, model: SpanModel) -> str:
-    fixed = fixed_spans(text)
-    out, last = [], 0
-    for kind, start, end in sorted(fixed + model.added(text, fixed), key=lambda s: (s[1], KINDS.index(s[0]))):
-        if start >= last:
-            out += [text[last:start], f"[{kind.upper()}]"]
-        last = max(last, end)
-    return "".join(out) + text[last:]
+def redacted(texts: list[str | None], model: SpanModel) -> list[str | None]:
+    fixed = [fixed_spans(t or "") for t in texts]
+    cleaned = []
+    for text, known, added in zip(texts, fixed, model.added([t or "" for t in texts], fixed)):
+        out, last = [], 0
+        for kind, start, end in sorted(known + added, key=lambda s: (s[1], KINDS.index(s[0]))):
+            if start >= last:
+                out += [text[last:start], f"[{kind.upper()}]"]
+            last = max(last, end)
+        cleaned.append("".join(out) + text[last:] if text else text)
+    return cleaned
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from marketflow.llm.near_text import near_duplicates
 from marketflow.llm.packing import VOCABULARY, pack
-from marketflow.llm.personal_data import SpanModel, find_personal_data, fixed_spans, redact
+from marketflow.llm.personal_data import SpanModel, candidate_spans, find_personal_data, fixed_spans, redact
 from marketflow.llm.quality import document_quality, quality_scores
 from marketflow.llm.sentence_pieces import MODEL, encode_texts, read_pieces
 from marketflow.llm.toxicity import document_toxicity, letter_grams, letter_model, score_texts, toxicity_scores
@@ -84,6 +84,15 @@ def test_fixed_spans():
     ]
 
 
+@pytest.mark.parametrize("span", [
+    "jane (at) example.com", "jane[at]example.com", "jane AT example DOT com", "4155550100", "07700 900123", "(415)555-0100", "3782.822463.10005",
+])
+def test_candidates_in_common_formats(span):
+    """Made-up addresses and numbers."""
+    text = f"write to {span}, or not"
+    assert span in [text[a:b] for _, a, b in candidate_spans(text)]
+
+
 def test_redaction_keeps_other_columns_and_nulls(spark):
     rows = [(1, "mail x@y.example now", "s", "i"), (2, None, None, None), (3, "", "s", "i")]
     model = SpanModel({}, {})
