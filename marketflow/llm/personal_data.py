@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from marketflow.llm.boosted_trees import Tree, fit_trees, tree_scores
 from marketflow.llm.shingles import text_pieces
+from marketflow.session import materialize
 
 KINDS = ("email", "ip", "card", "phone")
-# Found spans that the trees learn from, at most, and how sure they must be on spans set aside.
+# Found spans of each kind that the trees learn from, at most, and how sure they must be on spans set aside.
 TRAINING_SPANS, PRECISION = 5_000, 0.99
 Span = tuple[str, int, int]
 
@@ -220,11 +221,12 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def learn_spans(documents: DataFrame, text_column: str = "text") -> SpanModel:
-    """A model from at most TRAINING_SPANS spans in fixed formats, chosen by hash."""
+    """A model from at most TRAINING_SPANS different spans of each kind in fixed formats, chosen by
+    hash, so that a common kind leaves room for a rare one."""
     texts = documents.select(F.col(text_column).alias("text"))
-    found = texts.mapInArrow(_examples, "kind string, before string, span string, after string")
-    rows = found.orderBy(F.xxhash64("span", "before"), "span", "before", "after").limit(TRAINING_SPANS).collect()
-    return fit_spans([tuple(r) for r in rows])
+    found = materialize(texts.mapInArrow(_examples, "kind string, before string, span string, after string").distinct())
+    order = (F.xxhash64("span", "before"), "span", "before", "after")
+    return fit_spans([tuple(r) for kind in KINDS for r in found.where(F.col("kind") == kind).orderBy(*order).limit(TRAINING_SPANS).collect()])
 
 
 def find_personal_data(documents: DataFrame, model: SpanModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

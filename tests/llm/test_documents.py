@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from marketflow.llm.near_text import near_duplicates
 from marketflow.llm.packing import VOCABULARY, pack
-from marketflow.llm.personal_data import SpanModel, candidate_spans, find_personal_data, fixed_spans, redact
+from marketflow.llm.personal_data import SpanModel, candidate_spans, find_personal_data, fixed_spans, learn_spans, redact
 from marketflow.llm.quality import document_quality, quality_scores
 from marketflow.llm.sentence_pieces import MODEL, encode_texts, read_pieces
 from marketflow.llm.toxicity import document_toxicity, letter_grams, letter_model, score_texts, toxicity_scores
@@ -93,6 +93,13 @@ def test_candidates_in_common_formats(span):
     assert span in [text[a:b] for _, a, b in candidate_spans(text)]
 
 
+def test_rare_kinds_have_a_model(spark):
+    """Made-up card numbers among many more made-up addresses, some of them repeated."""
+    cards = [n for n in range(4111111111110000, 4111111111111000) if not fixed_spans(f"{n}") == []][:60]
+    rows = [(f"card {n} ok",) for n in cards] + [(f"mail u{i}@a{i % 7}.example now",) for i in range(15_000)] + [("mail x@y.example now",)] * 5_000
+    assert {"card", "email"} <= set(learn_spans(spark.createDataFrame(rows, "text string")).trees)
+
+
 def test_redaction_keeps_other_columns_and_nulls(spark):
     rows = [(1, "mail x@y.example now", "s", "i"), (2, None, None, None), (3, "", "s", "i")]
     model = SpanModel({}, {})
