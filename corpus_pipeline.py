@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketflow.llm.near_text import near_duplicates
 from marketflow.llm.packing import VOCABULARY, pack
@@ -21,21 +22,31 @@ from marketflow.session import materialize
 MIN_QUALITY, MAX_TOXICITY = 0.5, 0.3
 
 
+def with_text_key(docs: DataFrame) -> DataFrame:
+    """Scores depend on the text alone, so they are joined by it: ids may be null or repeated."""
+    return docs.withColumn("text_key", F.xxhash64("text"))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality model accepts."""
-    good = quality_scores(docs, labelled_quality(spark, folder)).where(f"score >= {MIN_QUALITY}")
-    return docs.join(good.select("doc_id"), "doc_id", "left_semi")
+    keyed, labelled = with_text_key(docs), labelled_quality(spark, folder).withColumnRenamed("doc_id", "text_key")
+    good = quality_scores(keyed, labelled, "text_key").where(f"score >= {MIN_QUALITY}")
+    return keyed.join(good.select("text_key").distinct(), "text_key", "left_semi").select(docs.columns)
 
 
 def keep_civil(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model accepts."""
-    civil = toxicity_scores(docs, labelled_toxicity(spark, folder)).where(f"score < {MAX_TOXICITY}")
-    return docs.join(civil.select("doc_id"), "doc_id", "left_semi")
+    keyed, labelled = with_text_key(docs), labelled_toxicity(spark, folder).withColumnRenamed("doc_id", "text_key")
+    civil = toxicity_scores(keyed, labelled, "text_key").where(f"score < {MAX_TOXICITY}")
+    return keyed.join(civil.select("text_key").distinct(), "text_key", "left_semi").select(docs.columns)
 
 
 def keep_different(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    return docs.join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    """One document of each group of near-duplicates, and one row, the least, of each repeated id.
+    Documents without an id all stay."""
+    kept = near_duplicates(docs).where("kept and doc_id is not null").select("doc_id").distinct()
+    named = docs.join(kept, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(F.struct(*docs.columns)).alias("row"))
+    return named.select("row.*").unionByName(docs.where("doc_id is null"))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -8,8 +8,10 @@ from zlib import crc32
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import keep_civil, keep_different, keep_good
 from marketflow.llm.near_text import near_duplicates
 from marketflow.llm.packing import VOCABULARY, pack
 from marketflow.llm.personal_data import SpanModel, candidate_spans, find_personal_data, fixed_spans, learn_spans, redact
@@ -151,6 +153,20 @@ def test_toxicity_is_the_same_in_capitals(spark):
     assert len({(i, *s) for i, s in zip(got.id, got.score)}) == len(words) and all(any(s) for s in got.score)
 
 
+def test_stages_keep_null_and_repeated_ids(spark):
+    """Rows of the documents table, some without an id and one of them twice."""
+    folder = f"{DATA}/sf0.01"
+    docs = spark.read.parquet(f"{folder}/documents.parquet").join(spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1 and toxic = 0"), "doc_id", "left_semi")
+    docs = docs.orderBy("doc_id").limit(40)
+    nameless = docs.withColumn("doc_id", F.lit(None).cast("long"))
+    both = materialize(docs.unionByName(nameless).unionByName(docs))
+    for stage in (keep_good, keep_civil):
+        named, without = stage(spark, both, folder).selectExpr("count(doc_id)", "count_if(doc_id is null)").first()
+        assert named == 2 * without > 40
+    named, different, without = keep_different(spark, both, folder).selectExpr("count(doc_id)", "count(distinct doc_id)", "count_if(doc_id is null)").first()
+    assert named == different > 0 and without == 40
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert near_duplicates(empty).count() == 0
