@@ -8,10 +8,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketflow.llm.labels import bounded_sample, fold
+from marketflow.llm.labels import fold, labelled_texts, score_column
 from marketflow.llm.shingles import shingle_set, text_pieces, text_words
 
 # Labelled documents that the model is fitted on, at most.
@@ -149,39 +149,29 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("label"), made], ["label", "features"])
 
 
-def quality_scores(documents: DataFrame, labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(id, score): how likely each document is good, from 0 to 1, after learning from at most
-    TRAINING_ROWS rows of `labelled` (the id, text and quality, 0 or 1; other labels and null
-    texts count for nothing).
-
-    Null and empty texts are scored as texts without words. Every row returns one. Without
-    labels, all scores are 0.5.
-    """
-    rows = labelled.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col("quality").cast("int").alias("label")).where(
-        "text is not null and label in (0, 1)"
-    )
-    learnt = bounded_sample(rows, "id", TRAINING_ROWS).mapInArrow(_features, "label int, features array<double>").toPandas()
-    target = documents.select(F.col(id_column).alias(id_column), F.col(text_column).alias("text"))
+def learn_quality(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", most: int = TRAINING_ROWS) -> AdditiveModel:
+    """A model of the documents that `labels` (an id, and 1 for good or 0) names, of at most
+    `most` of them. Without labelled documents, every text will score 0.5."""
+    learnt = labelled_texts(documents, labels, most, id_column, text_column).mapInArrow(_features, "label int, features array<double>").toPandas()
     if learnt.empty:
-        return target.select(id_column, F.lit(0.5).alias("score"))
-    model = fit_additive(np.stack(learnt.features), learnt.label.to_numpy())
+        return fit_additive(np.zeros((2, len(FEATURES))), np.array([0, 1]))
+    return fit_additive(np.stack(learnt.features), learnt.label.to_numpy())
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_pieces(batches, "text"):
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.scores(text_features(batch.column("text"))))], [id_column, "score"])
 
-    return target.mapInArrow(score, f"`{id_column}` {dict(target.dtypes)[id_column]}, score double")
+def quality(model: AdditiveModel, text: str = "text") -> Column:
+    """How likely each text is good, from 0 to 1. Null and empty texts are scored as texts
+    without words; a very long text is read whole, by itself."""
+    return score_column(lambda texts: model.scores(text_features(texts)), F.col(text))
 
 
-def labelled_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """The labelled documents that a quality model may learn from."""
-    documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+def stored_quality(spark: SparkSession, folder: str) -> AdditiveModel:
+    """The model learnt from a folder's documents and those of its labels that are not held out."""
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(fold("doc_id", 3) != 1).select("doc_id", "quality")
-    return documents.join(labels, "doc_id")
+    return learn_quality(spark.read.parquet(f"{folder}/documents.parquet"), labels)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality, with whether its label was held out of learning."""
     documents = spark.read.parquet(f"{folder}/documents.parquet")
-    scored = quality_scores(documents, labelled_quality(spark, folder))
-    return scored.select("doc_id", F.coalesce(fold("doc_id", 3) == 1, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    scored = documents.select("doc_id", F.coalesce(fold("doc_id", 3) == 1, F.lit(False)).alias("held_out"), quality(stored_quality(spark, folder)).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -3,184 +3,131 @@ ordinary documents."""
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketflow.llm.labels import bounded_sample, fold
-from marketflow.llm.shingles import _BASE, _BASE_INVERSE, _powers, mix, text_pieces
-from marketflow.session import materialize
+from marketflow.llm.labels import fold, labelled_texts, score_column
+from marketflow.llm.shingles import _BASE, _BASE_INVERSE, _powers, mix, text_pieces, word_hashes
 
 # Bytes that a letter's probability depends on, and what a count gives up to the shared model.
-CONTEXT, DISCOUNT = 5, 0.75
-# Documents that the final curve from ratios to probabilities is fitted on, at most.
-CALIBRATION_ROWS = 20_000
+CONTEXT, DISCOUNT = 9, 0.75
+# Labelled documents of each class that the letter models learn from, and others that the curve
+# from ratios to probabilities is fitted on, at most.
+TRAINING_ROWS, CURVE_ROWS = 10_000, 10_000
 _U = np.uint64
-_CANON = np.arange(256, dtype=np.uint8)
-_CANON[65:91] += 32
-_CANON[9:14] = 32
+# Words are runs of letters, so that marks around or after a word don't hide it.
+_LETTERS = np.arange(256, dtype=np.uint8)
+_LETTERS[:128] = 32
+_LETTERS[97:123] = np.arange(97, 123)
 _CODES = mix(np.arange(1, 257, dtype=_U))
 
 
-def letter_grams(data: np.ndarray, with_contexts: bool) -> tuple[np.ndarray, ...]:
-    """For each byte of each word, and the space after it: its place, the hash of it with up to
-    CONTEXT bytes before it in its word. With `with_contexts`, also the hash of those bytes alone
-    and both hashes without the earliest byte. `data` begins with white space."""
-    data = _CANON[data]
-    space = data == 32
-    keep = ~space
-    keep[1:] |= ~space[:-1]
-    keep[0] = False
-    places = np.flatnonzero(keep)
-    last_space = np.maximum.accumulate(np.where(space, np.arange(len(data)), 0))
-    begins = np.maximum(places - CONTEXT, last_space[places - 1])
-    up, down = _powers(_BASE, len(data)), _powers(_BASE_INVERSE, len(data))
+class Words(NamedTuple):
+    """The lower-cased letters of some texts, with spaces between words: where each word starts,
+    its hash, and the first word of each text and of the end."""
+
+    data: np.ndarray
+    starts: np.ndarray
+    hashes: np.ndarray
+    bounds: np.ndarray
+
+
+def find_words(texts: list[str | None]) -> Words:
+    lowered = [(t or "").lower().encode() for t in texts]
+    data = _LETTERS[np.frombuffer(b" " + b" ".join(lowered) + b" ", np.uint8)]
+    hashes, starts = word_hashes(data)
+    ends = np.cumsum([0, *(len(t) + 1 for t in lowered)])
+    return Words(data, starts, hashes, np.searchsorted(starts, ends))
+
+
+def letter_grams(data: np.ndarray, starts: np.ndarray, with_contexts: bool = False) -> tuple[np.ndarray, ...]:
+    """For each letter of each word, and the space after it: which word it is in, and the hash of
+    it with up to CONTEXT bytes before it, back to the space before its word. With
+    `with_contexts`, also the hash of those bytes alone, and both hashes without the earliest byte."""
+    up, down = _powers(_BASE, len(data) + 1), _powers(_BASE_INVERSE, len(data) + 1)
     sums = np.zeros(len(data) + 1, _U)
-    np.cumsum(_CODES[data] * up, out=sums[1:])
+    np.cumsum(_CODES[data] * up[:-1], out=sums[1:])
+    spaces = np.flatnonzero(data == 32)
+    sizes = spaces[np.searchsorted(spaces, starts)] + 1 - starts
+    word = np.repeat(np.arange(len(starts)), sizes)
+    places = np.arange(len(word)) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+    begins = np.maximum(places - CONTEXT, starts[word] - 1)
 
     def of(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return mix((sums[b] - sums[a]) * down[a] + (b - a).astype(_U))
 
     gram = of(begins, places + 1)
     if not with_contexts:
-        return places, gram
-    return places, gram, of(begins, places), of(begins + 1, places + 1), of(begins + 1, places)
-
-
-def _word_types(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many different words each word of a batch follows, by class."""
-    for batch in text_pieces(batches, "text"):
-        index: defaultdict[str, int] = defaultdict()
-        index.default_factory = index.__len__
-        toxic = np.asarray(batch.column("toxic").to_pylist(), bool)
-        texts = [np.fromiter(map(index.__getitem__, ["", *t.split()]), np.int64) for t in batch.column("text").to_pylist()]
-        words, counts = pa.array(list(index), pa.string()), []
-        for of_class in (True, False):
-            pairs = [t[:-1] * len(index) + t[1:] for t, c in zip(texts, toxic) if c == of_class]
-            found = np.unique(np.concatenate(pairs)) if pairs else np.zeros(0, np.int64)
-            counts.append(pa.array(np.bincount(found % max(1, len(index)), minlength=len(index)).astype(np.float64)))
-        yield pa.RecordBatch.from_arrays([words, *counts], ["word", "toxic_count", "ordinary_count"])
-
-
-def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        words = [w.encode() for w in batch.column("word").to_pylist()]
-        data = np.frombuffer(b" " + b" ".join(words) + b" ", np.uint8)
-        places, gram, context, short, short_context = letter_grams(data, True)
-        ends = np.cumsum([len(w) + 1 for w in words])
-        word = np.searchsorted(ends, places)
-        _, first, at = np.unique(gram, return_index=True, return_inverse=True)
-        counts = [np.bincount(at, batch.column(c).to_numpy()[word], len(first)) for c in ("toxic_count", "ordinary_count")]
-        hashes = [x[first].view(np.int64) for x in (gram, context, short, short_context)]
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (*hashes, *counts)], ["gram", "context", "short", "short_context", "toxic_count", "ordinary_count"])
-
-
-def letter_model(labelled: DataFrame) -> DataFrame:
-    """(key, ratio): log P(letter | context, toxic) - log P(letter | context, ordinary) of each
-    letter with its context.
-
-    A word counts once for each different word before it in a batch of documents, so that
-    copies of a document add little. Both classes fall back on one distribution, of how many contexts a shorter
-    sequence follows over both classes; what neither has seen tells nothing.
-    """
-    types = labelled.select(F.lower("text").alias("text"), F.col("toxic").cast("int").alias("toxic")).mapInArrow(
-        _word_types, "word string, toxic_count double, ordinary_count double"
-    )
-    words = types.groupBy("word").agg(*(F.sum(c).alias(c) for c in ("toxic_count", "ordinary_count")))
-    schema = "gram long, context long, short long, short_context long, toxic_count double, ordinary_count double"
-    grams = materialize(
-        words.mapInArrow(_gram_counts, schema)
-        .groupBy("gram")
-        .agg(*(F.first(c).alias(c) for c in ("context", "short", "short_context")), F.sum("toxic_count").alias("toxic_count"), F.sum("ordinary_count").alias("ordinary_count"))
-    )
-    contexts = grams.groupBy("context").agg(
-        *(F.sum(f"{c}_count").alias(f"{c}_total") for c in ("toxic", "ordinary")),
-        *(F.count_if(F.col(f"{c}_count") > 0).alias(f"{c}_kinds") for c in ("toxic", "ordinary")),
-    )
-    shorter = grams.groupBy("short", "short_context").agg(F.count("*").alias("follows"))
-    totals = shorter.groupBy("short_context").agg(F.sum("follows").alias("all_follow"))
-    shared = shorter.join(totals, "short_context").select("short", (F.col("follows") / F.col("all_follow")).alias("shared"))
-
-    def backoff(c: str):
-        return F.when(F.col(f"{c}_total") > 0, DISCOUNT * F.col(f"{c}_kinds") / F.col(f"{c}_total")).otherwise(1.0)
-
-    def probability(c: str):
-        seen = F.when(F.col(f"{c}_total") > 0, F.greatest(F.col(f"{c}_count") - DISCOUNT, F.lit(0)) / F.col(f"{c}_total")).otherwise(0.0)
-        return seen + backoff(c) * F.col("shared")
-
-    known = grams.join(shared, "short").join(contexts, "context")
-    return known.select(F.col("gram").alias("key"), F.log(probability("toxic") / probability("ordinary")).alias("ratio"))
-
-
-def _word_places(columns: list[str]):
-    """For mapInArrow: a row for each different word of a piece of the documents, with the documents
-    that it stands in, once for each time. A piece's first row, an empty word, has `columns` of
-    all its documents."""
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, batch in enumerate(text_pieces(batches, "text")):
-            index: defaultdict[str, int] = defaultdict()
-            index.default_factory = index.__len__
-            index[""]
-            words = [np.fromiter(map(index.__getitem__, (t or "").split()), np.int64) for t in batch.column("text").to_pylist()]
-            documents = np.repeat(np.arange(len(words), dtype=np.int32), [len(w) for w in words])
-            every = np.concatenate(words)
-            ends = np.cumsum(np.bincount(every, minlength=len(index)))
-            carried = pa.StructArray.from_arrays([batch.column(c) for c in columns], columns)
-            first = np.full(len(index) + 1, len(words), np.int32)
-            first[0] = 0
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.full(len(index), (TaskContext.get().partitionId() << 32) + number)),
-                    pa.array(list(index), pa.string()),
-                    pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), documents[np.argsort(every, kind="stable")]),
-                    pa.ListArray.from_arrays(first, carried),
-                ],
-                ["piece", "word", "documents", "carried"],
-            )
-
-    return place
-
-
-def _word_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        words = [w.encode() for w in batch.column("word").to_pylist()]
-        places, gram = letter_grams(np.frombuffer(b" " + b" ".join(words) + b" ", np.uint8), False)
-        word = np.searchsorted(np.cumsum([len(w) + 1 for w in words]), places)
-        yield pa.RecordBatch.from_arrays([batch.column("word_key").take(pa.array(word)), pa.array(gram.view(np.int64))], ["word_key", "key"])
-
-
-def word_ratios(words: DataFrame, model: DataFrame) -> DataFrame:
-    """(word_key, ratio): the log ratio of each different word, summed over its letters. Words of
-    which the model knows no letter are left out."""
-    keyed = words.select("word").distinct().select(F.xxhash64("word").alias("word_key"), "word")
-    return keyed.mapInArrow(_word_grams, "word_key long, key long").join(model, "key").groupBy("word_key").agg(F.sum("ratio").alias("ratio"))
-
-
-def document_ratios(table: pa.Table) -> tuple[pa.StructArray, np.ndarray]:
-    """What a piece carries of its documents, and for each of them log ratios of toxic to ordinary:
-    the largest of one word, the largest mean per letter of one word, and the mean of all its
-    words. Documents without words have zeros."""
-    carried, documents = (pa.concat_arrays(table.column(c).chunks) for c in ("carried", "documents"))
-    carried, times = carried.flatten(), documents.value_lengths().to_numpy()
-    rows = documents.flatten().to_numpy()
-    ratio = table.column("ratio").to_numpy()
-    out = np.full((len(carried), 3), -np.inf)
-    np.maximum.at(out[:, 0], rows, np.repeat(ratio, times))
-    np.maximum.at(out[:, 1], rows, np.repeat(ratio / table.column("letters").to_numpy(), times))
-    many = np.bincount(rows, minlength=len(out))
-    out[:, 2] = np.bincount(rows, np.repeat(ratio, times), len(out)) / np.maximum(many, 1)
-    out[many == 0] = 0
-    return carried, out
+        return word, gram
+    return word, gram, of(begins, places), of(begins + 1, places + 1), of(begins + 1, places)
+
+
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many different words each word of a piece of the documents follows, by class."""
+    for batch in text_pieces(batches, "text", 4 << 20):
+        words = find_words(batch.column("text").to_pylist())
+        _, first, kind = np.unique(words.hashes, return_index=True, return_inverse=True)
+        before = np.append(len(first), kind[:-1])
+        before[words.bounds[:-1][np.diff(words.bounds) > 0]] = len(first)
+        toxic = np.repeat(batch.column("label").to_numpy() == 1, np.diff(words.bounds))
+        counts = []
+        for of_class in (toxic, ~toxic):
+            pairs = np.unique(before[of_class] * len(first) + kind[of_class])
+            counts.append(pa.array(np.bincount(pairs % max(1, len(first)), minlength=len(first)).astype(float)))
+        letters = words.data.tobytes()
+        spelt = [letters[a : letters.index(b" ", a)] for a in words.starts[first].tolist()]
+        yield pa.RecordBatch.from_arrays([pa.array(spelt, pa.binary()), *counts], ["word", "toxic", "ordinary"])
+
+
+def letter_ratios(words: list[bytes], toxic: np.ndarray, ordinary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For the hash of every letter with its context, sorted: log P(letter | context, toxic) -
+    log P(letter | context, ordinary), from how often each word counts in both classes.
+
+    Both classes fall back on one distribution, of how many contexts a shorter sequence follows
+    over both classes; what neither has seen tells nothing."""
+    data = np.frombuffer(b" " + b" ".join(words) + b" ", np.uint8)
+    starts = np.cumsum([1, *(len(w) + 1 for w in words[:-1])])
+    word, gram, context, short, short_context = letter_grams(data, starts, True)
+    gram, first, at = np.unique(gram, return_index=True, return_inverse=True)
+    counts = [np.bincount(at, c[word], len(gram)) for c in (toxic, ordinary)]
+    _, context = np.unique(context[first], return_inverse=True)
+    _, one, short = np.unique(short[first], return_index=True, return_inverse=True)
+    follows = np.bincount(short)
+    _, short_context = np.unique(short_context[first][one], return_inverse=True)
+    shared = (follows / np.bincount(short_context, follows)[short_context])[short]
+
+    def probability(count: np.ndarray) -> np.ndarray:
+        total, kinds = np.bincount(context, count)[context], np.bincount(context, count > 0)[context]
+        seen = (np.maximum(count - DISCOUNT, 0) + DISCOUNT * kinds * shared) / np.maximum(total, 1)
+        return np.where(total > 0, seen, shared)
+
+    return gram, np.log(probability(counts[0]) / probability(counts[1]))
+
+
+def document_ratios(texts: list[str | None], model: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """For each text, log ratios of toxic to ordinary: the largest of one word, the largest mean
+    per letter of one word, the mean of all words, and the sum of the three largest different
+    ones. Texts without words have zeros."""
+    words = find_words(texts)
+    out = np.zeros((len(texts), 4))
+    if not len(words.starts):
+        return out
+    _, first, kind = np.unique(words.hashes, return_index=True, return_inverse=True)
+    word, gram = letter_grams(words.data, words.starts[first])
+    at = np.minimum(np.searchsorted(model[0], gram), len(model[0]) - 1)
+    ratio = np.bincount(word, np.where(model[0][at] == gram, model[1][at], 0))
+    by_letter = (ratio / np.bincount(word))[kind]
+    ratio = ratio[kind]
+    for i, (a, b) in enumerate(zip(words.bounds, words.bounds[1:])):
+        if a < b:
+            most = np.unique(ratio[a:b])[-3:]
+            out[i] = most[-1], by_letter[a:b].max(), ratio[a:b].mean(), most.sum()
+    return out
 
 
 def fit_curve(features: np.ndarray, labels: np.ndarray, rounds: int = 50) -> np.ndarray:
@@ -199,66 +146,70 @@ def curve(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(features @ weights[:-1] + weights[-1], -30, 30)))
 
 
-def score_texts(documents: DataFrame, model: DataFrame, weights: np.ndarray | None, columns: list[str]) -> DataFrame:
-    """`columns` of each document with its score, or with the ratios if there are no weights yet.
-    `documents` has the text as `text`.
-
-    The model and the words stay distributed: each different word is scored once, and its score
-    joins the pieces of the corpus that have it."""
-    kinds = dict(documents.dtypes)
-    carried = ", ".join(f"`{c}`: {kinds[c]}" for c in columns)
-    words = materialize(
-        documents.select(*columns, F.lower("text").alias("text")).mapInArrow(
-            _word_places(columns), f"piece long, word string, documents array<int>, carried array<struct<{carried}>>"
-        )
-    )
-
-    def score(table: pa.Table) -> pa.Table:
-        kept, ratios = document_ratios(table)
-        made = pa.array(curve(ratios, weights)) if weights is not None else pa.array(list(ratios))
-        return pa.Table.from_arrays([*kept.flatten(), made], [*columns, "score"])
-
-    scored = words.withColumn("word_key", F.xxhash64("word")).join(word_ratios(words, model), "word_key", "left")
-    schema = ", ".join(f"`{c}` {kinds[c]}" for c in columns) + f", score {'double' if weights is not None else 'array<double>'}"
-    return (
-        scored.select("piece", F.coalesce("ratio", F.lit(0.0)).alias("ratio"), (F.octet_length("word") + 1).alias("letters"), "documents", "carried")
-        .groupBy("piece")
-        .applyInArrow(score, schema)
-    )
-
-
-def toxicity_scores(documents: DataFrame, labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(id, score): how likely each document is toxic, from 0 to 1, after learning from
-    `labelled` (the id, text and toxic, 0 or 1; other labels and null texts count for nothing).
-
-    A document's score comes from its most suspicious word, by the ratio of the word's
-    likelihoods under both models, as it is and per letter, and from the mean over all words.
-    Null and empty texts have no words and get the score of ratios of zero. Every row returns one.
-    Without labels of both classes, all scores are 0.
-    """
-    rows = labelled.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col("toxic").cast("int").alias("toxic")).where(
-        "text is not null and toxic in (0, 1)"
-    )
-    target = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    # The curve is fitted on documents that the letter models have not seen.
-    model_rows, curve_rows = (rows.where(c) for c in ("pmod(xxhash64(id), 5) > 0", "pmod(xxhash64(id), 5) = 0"))
-    model = materialize(letter_model(model_rows))
-    seen = score_texts(bounded_sample(curve_rows, "id", CALIBRATION_ROWS), model, None, ["id", "toxic"]).toPandas()
-    if seen.toxic.nunique() < 2:
-        return target.select(F.col("id").alias(id_column), F.lit(0.0).alias("score"))
-    weights = fit_curve(np.stack(seen.score), seen.toxic.to_numpy())
-    return score_texts(target, model, weights, ["id"]).withColumnRenamed("id", id_column)
-
-
-def labelled_toxicity(spark: SparkSession, folder: str) -> DataFrame:
-    """The labelled documents that a toxicity model may learn from."""
-    documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+class ToxicityModel(NamedTuple):
+    """The ratios of all letters with their contexts, and the curve from a text's ratios to a
+    probability."""
+
+    letters: tuple[np.ndarray, np.ndarray]
+    weights: np.ndarray
+
+    def scores(self, texts: pa.Array) -> np.ndarray:
+        return curve(document_ratios(texts.to_pylist(), self.letters), self.weights)
+
+
+def learn_toxicity(
+    documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", most: int = TRAINING_ROWS, most_curve: int = CURVE_ROWS
+) -> ToxicityModel | None:
+    """A model of the documents that `labels` (an id, and 1 for toxic or 0) names: of at most
+    `most` of each class, and `most_curve` others for the curve. All that these hold is kept.
+    Without documents of both classes there is no model.
+
+    A word counts once for each different word before it in a piece of the documents, so that
+    copies of a document add little."""
+    spark = documents.sparkSession
+    id_, label = labels.columns
+    for_curve = F.pmod(F.xxhash64(id_), F.lit(5)) == 0
+    rows = None
+    for kind in (0, 1):
+        part = labelled_texts(documents, labels.where(~for_curve & (F.col(label) == kind)), most, id_column, text_column)
+        rows = part if rows is None else rows.unionByName(part)
+    counts = rows.mapInArrow(_word_counts, "word binary, toxic double, ordinary double")
+    words = counts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")).toPandas()
+    if not (words.toxic.any() and words.ordinary.any()):
+        return None
+    letters = letter_ratios([bytes(w) for w in words.word], words.toxic.to_numpy(), words.ordinary.to_numpy())
+    shared = spark.sparkContext.broadcast(letters)
+
+    def ratios(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_pieces(batches, "text"):
+            made = document_ratios(batch.column("text").to_pylist(), shared.value)
+            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(list(made), pa.list_(pa.float64()))], ["label", "ratios"])
+
+    seen = labelled_texts(documents, labels.where(for_curve), most_curve, id_column, text_column).mapInArrow(ratios, "label int, ratios array<double>").toPandas()
+    if seen.label.nunique() < 2:
+        return None
+    return ToxicityModel(letters, fit_curve(np.stack(seen.ratios), seen.label.to_numpy()))
+
+
+def toxicity(spark: SparkSession, model: ToxicityModel | None, text: str = "text") -> Column:
+    """How likely each text is toxic, from 0 to 1. Null and empty texts have no words and get the
+    score of ratios of zero; a very long text is read whole, by itself. Without a model, all
+    scores are 0."""
+    if model is None:
+        return F.lit(0.0)
+    shared = spark.sparkContext.broadcast(model)
+    return score_column(lambda texts: shared.value.scores(texts), F.col(text))
+
+
+def stored_toxicity(spark: SparkSession, folder: str) -> ToxicityModel | None:
+    """The model learnt from a folder's documents and those of its labels that are not held out."""
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(fold("doc_id", 4) != 2).select("doc_id", "toxic")
-    return documents.join(labels, "doc_id")
+    return learn_toxicity(spark.read.parquet(f"{folder}/documents.parquet"), labels)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity, with whether its label was held out of learning."""
     documents = spark.read.parquet(f"{folder}/documents.parquet")
-    scored = toxicity_scores(documents, labelled_toxicity(spark, folder))
-    return scored.select("doc_id", F.coalesce(fold("doc_id", 4) == 2, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+    score = toxicity(spark, stored_toxicity(spark, folder))
+    scored = documents.select("doc_id", F.coalesce(fold("doc_id", 4) == 2, F.lit(False)).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))

@@ -15,9 +15,9 @@ from corpus_pipeline import keep_civil, keep_different, keep_good
 from marketflow.llm.near_text import near_duplicates
 from marketflow.llm.packing import VOCABULARY, pack
 from marketflow.llm.personal_data import SpanModel, candidate_spans, find_personal_data, fixed_spans, learn_spans, redact
-from marketflow.llm.quality import document_quality, quality_scores
+from marketflow.llm.quality import document_quality, learn_quality, quality
 from marketflow.llm.sentence_pieces import MODEL, encode_texts, read_pieces
-from marketflow.llm.toxicity import document_toxicity, letter_grams, letter_model, score_texts, toxicity_scores
+from marketflow.llm.toxicity import CONTEXT, DISCOUNT, document_ratios, document_toxicity, learn_toxicity, letter_ratios, toxicity
 from marketflow.session import materialize
 
 SCHEMA = "doc_id long, text string, score string, id string"
@@ -110,47 +110,69 @@ def test_redaction_keeps_other_columns_and_nulls(spark):
     assert [len(r.fixed) for r in find_personal_data(df, model).orderBy("doc_id").collect()] == [1, 0, 0]
 
 
-@pytest.mark.parametrize(("job", "label", "least"), [(document_quality, "quality", 0.97), (document_toxicity, "toxic", 0.9)])
-def test_held_out_accuracy(spark, job, label, least):
+@pytest.mark.parametrize(("job", "label", "recall", "precision"), [(document_quality, "quality", 0.97, 0.97), (document_toxicity, "toxic", 0.85, 0.85)])
+def test_held_out_documents(spark, job, label, recall, precision):
     rows = job(spark, f"{DATA}/sf0.1").where("held_out").join(spark.read.parquet(f"{DATA}/sf0.1/labels.parquet"), "doc_id")
-    right, total = rows.selectExpr(f"count_if(predicted = {label})", "count(*)").first()
-    assert total > 500 and right / total >= least
-
-
-@pytest.mark.parametrize(("score", "label"), [(quality_scores, "quality"), (toxicity_scores, "toxic")])
-def test_scores_without_labels(spark, documents, score, label):
-    labelled = spark.createDataFrame([], f"doc_id long, text string, {label} int")
-    assert score(documents, labelled).count() == len(texts())
-
-
-def test_toxicity_keeps_the_whole_model(spark):
-    """Every made-up word counts, with the sum of the model's ratios for its letters."""
-    rng = random.Random(4)
-    words = ["".join(rng.choice("abcdefghij") for _ in range(8)) for _ in range(3000)]
-    labelled = spark.createDataFrame([(" ".join(words[i : i + 30]), i // 30 % 2) for i in range(0, 3000, 30)], "text string, toxic int")
-    model = materialize(letter_model(labelled))
-    ratios = {r.key: r.ratio for r in model.collect()}
+    found, wanted, right = rows.selectExpr("sum(predicted)", f"sum({label})", f"sum(predicted * {label})").first()
+    assert wanted > 100 and right / wanted >= recall and right / found >= precision
+
+
+def test_odd_texts_have_scores(spark, documents):
+    """Learnt from made-up words; the documents hold null, blank and very long texts."""
+    learnt = spark.createDataFrame([(i, ("good " if i % 2 else "vile ") * (i % 7 + 1), "x", "x") for i in range(200)], SCHEMA)
+    labels = learnt.selectExpr("doc_id", "cast(doc_id % 2 as int) as label")
+    nothing = labels.limit(0)
+    for known in (labels, nothing):
+        columns = quality(learn_quality(learnt, known)), toxicity(spark, learn_toxicity(learnt, known))
+        for column in columns:
+            scores = [r.made for r in documents.select(column.alias("made")).collect()]
+            assert len(scores) == len(texts()) and all(0 <= s <= 1 for s in scores)
+            assert documents.limit(0).select(column).count() == 0
+
+
+def kneser_ney(words):
+    """The log ratio of a word's letters, by the definition. `words` maps each known word to how
+    often it counts in toxic and in ordinary texts."""
+    padded = {f" {w} ": n for w, n in words.items()}
+    grams = [(w[max(0, i - CONTEXT) : i], w[i], n) for w, n in padded.items() for i in range(1, len(w))]
+    different = {(context, letter) for context, letter, _ in grams}
 
     def ratio(word):
-        _, grams = letter_grams(np.frombuffer(f" {word} ".encode(), np.uint8), False)
-        return sum(ratios[g] for g in grams.view(np.int64).tolist())
-
-    rows = dict(enumerate([None, "", *(f"{a} {b} {b}" for a, b in zip(words, words[1:]))]))
-    got = score_texts(spark.createDataFrame(list(rows.items()), "id long, text string"), model, None, ["id"]).collect()
-    assert len(got) == len(rows)
-    for r in got:
-        each = [ratio(w) for w in (rows[r.id] or "").split()] or [0.0]
-        assert np.allclose(r.score, [max(each), max(each) / 9, np.mean(each)])
-
-
-def test_toxicity_is_the_same_in_capitals(spark):
-    """Made-up words with letters outside ASCII."""
-    rng = random.Random(6)
-    words = ["".join(rng.choice("бвгдежзиαβγδéü") for _ in range(6)) for _ in range(200)]
-    labelled = spark.createDataFrame([(w, i % 2) for i, w in enumerate(words)], "text string, toxic int")
-    rows = [(i, t) for i, w in enumerate(words) for t in (w, w.upper())]
-    got = score_texts(spark.createDataFrame(rows, "id long, text string"), letter_model(labelled), None, ["id"]).toPandas()
-    assert len({(i, *s) for i, s in zip(got.id, got.score)}) == len(words) and all(any(s) for s in got.score)
+        total, word = 0, f" {word} "
+        for i in range(1, len(word)):
+            context, letter = word[max(0, i - CONTEXT) : i], word[i]
+            if (context, letter) not in different:
+                continue
+            rest = [x for c, x in different if c[1:] == context[1:] and len(c) == len(context)]
+            # The first letter of a word has no shorter context than none.
+            shared = rest.count(letter) / len(rest)
+            odds = []
+            for kind in (0, 1):
+                after = {}
+                for c, x, n in grams:
+                    if c == context and n[kind]:
+                        after[x] = after.get(x, 0) + n[kind]
+                every = sum(after.values())
+                odds.append((max(after.get(letter, 0) - DISCOUNT, 0) + DISCOUNT * len(after) * shared) / every if every else shared)
+            total += np.log(odds[0] / odds[1])
+        return total
+
+    return ratio
+
+
+def test_toxicity_equals_the_definition():
+    """Every made-up word counts, with the sum of its letters' ratios, in capitals too."""
+    rng = random.Random(4)
+    spell = lambda: "".join(rng.choice("abcd") for _ in range(rng.randint(1, 14)))
+    words = {spell(): (rng.randint(0, 3), rng.randint(1, 3)) for _ in range(40)}
+    toxic, ordinary = np.array(list(words.values()), float).T
+    model = letter_ratios([w.encode() for w in words], toxic, ordinary)
+    ratio = kneser_ney(words)
+    for a, b in zip([*words, "dcba"], ["abba", *words]):
+        first, second = ratio(a), ratio(b)
+        want = [max(first, second), max(first / (len(a) + 1), second / (len(b) + 1)), (first + second) / 2, sum({first, second})]
+        assert np.allclose(document_ratios([f"{a.upper()}!! 12 {b}"], model), want)
+    assert (document_ratios([None, "", "12 !!"], model) == 0).all()
 
 
 def test_stages_keep_null_and_repeated_ids(spark):
