@@ -15,30 +15,21 @@ from pyspark.sql import functions as F
 from marketflow.llm.near_text import near_duplicates
 from marketflow.llm.packing import VOCABULARY, pack
 from marketflow.llm.personal_data import learn_spans, redact
-from marketflow.llm.quality import labelled_quality, quality_scores
-from marketflow.llm.toxicity import labelled_toxicity, toxicity_scores
+from marketflow.llm.quality import quality, stored_quality
+from marketflow.llm.toxicity import stored_toxicity, toxicity
 from marketflow.session import materialize
 
 MIN_QUALITY, MAX_TOXICITY = 0.5, 0.3
 
 
-def with_text_key(docs: DataFrame) -> DataFrame:
-    """Scores depend on the text alone, so they are joined by it: ids may be null or repeated."""
-    return docs.withColumn("text_key", F.xxhash64("text"))
-
-
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality model accepts."""
-    keyed, labelled = with_text_key(docs), labelled_quality(spark, folder).withColumnRenamed("doc_id", "text_key")
-    good = quality_scores(keyed, labelled, "text_key").where(f"score >= {MIN_QUALITY}")
-    return keyed.join(good.select("text_key").distinct(), "text_key", "left_semi").select(docs.columns)
+    return docs.where(quality(stored_quality(spark, folder)) >= MIN_QUALITY)
 
 
 def keep_civil(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model accepts."""
-    keyed, labelled = with_text_key(docs), labelled_toxicity(spark, folder).withColumnRenamed("doc_id", "text_key")
-    civil = toxicity_scores(keyed, labelled, "text_key").where(f"score < {MAX_TOXICITY}")
-    return keyed.join(civil.select("text_key").distinct(), "text_key", "left_semi").select(docs.columns)
+    return docs.where(toxicity(spark, stored_toxicity(spark, folder)) < MAX_TOXICITY)
 
 
 def keep_different(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
