@@ -29,12 +29,13 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, most: int, id_column
     return texts.join(F.broadcast(chosen), "id").where("text is not null").select("text", "label")
 
 
-def score_column(scores: Callable[[pa.Array], np.ndarray], text: Column) -> Column:
-    """A score for each text, as a column. `scores` takes a part of the texts, nulls among them."""
+def score_column(scores: Callable[[pa.Array], np.ndarray], text: Column, piece_bytes: int = 16 << 20) -> Column:
+    """A score for each text, as a column. `scores` takes a part of the
+    texts, nulls among them: about `piece_bytes` of them or one text."""
 
     @F.arrow_udf("double")
     def scored(texts: pa.Array) -> pa.Array:
-        pieces = text_pieces([pa.RecordBatch.from_arrays([texts], ["text"])], "text")
+        pieces = text_pieces([pa.RecordBatch.from_arrays([texts], ["text"])], "text", piece_bytes)
         return pa.array(np.concatenate([scores(piece.column("text")) for piece in pieces]))
 
     return scored(text)

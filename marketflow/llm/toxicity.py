@@ -18,7 +18,9 @@ from marketflow.llm.shingles import _BASE, _BASE_INVERSE, _powers, mix, text_pie
 CONTEXT, DISCOUNT = 9, 0.75
 # Labelled documents of each class that the letter models learn from, and others that the curve
 # from ratios to probabilities is fitted on, at most.
-TRAINING_ROWS, CURVE_ROWS = 10_000, 10_000
+TRAINING_ROWS, CURVE_ROWS = 5_000, 10_000
+# Words, and bytes of text, whose letters are worked on together: each takes about a hundred bytes.
+WORDS_TOGETHER, PIECE_BYTES = 20_000, 2 << 20
 _U = np.uint64
 # Words are runs of letters, so that marks around or after a word don't hide it.
 _LETTERS = np.arange(256, dtype=np.uint8)
@@ -69,7 +71,7 @@ def letter_grams(data: np.ndarray, starts: np.ndarray, with_contexts: bool = Fal
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many different words each word of a piece of the documents follows, by class."""
-    for batch in text_pieces(batches, "text", 4 << 20):
+    for batch in text_pieces(batches, "text", PIECE_BYTES):
         words = find_words(batch.column("text").to_pylist())
         _, first, kind = np.unique(words.hashes, return_index=True, return_inverse=True)
         before = np.append(len(first), kind[:-1])
@@ -90,15 +92,26 @@ def letter_ratios(words: list[bytes], toxic: np.ndarray, ordinary: np.ndarray) -
 
     Both classes fall back on one distribution, of how many contexts a shorter sequence follows
     over both classes; what neither has seen tells nothing."""
-    data = np.frombuffer(b" " + b" ".join(words) + b" ", np.uint8)
-    starts = np.cumsum([1, *(len(w) + 1 for w in words[:-1])])
-    word, gram, context, short, short_context = letter_grams(data, starts, True)
-    gram, first, at = np.unique(gram, return_index=True, return_inverse=True)
-    counts = [np.bincount(at, c[word], len(gram)) for c in (toxic, ordinary)]
-    _, context = np.unique(context[first], return_inverse=True)
-    _, one, short = np.unique(short[first], return_index=True, return_inverse=True)
+    order = np.array(sorted(range(len(words)), key=words.__getitem__))
+    pieces = []
+    # Neighbours in the alphabet share their first letters, so each part shrinks at once.
+    for part in np.array_split(order, len(order) // WORDS_TOGETHER + 1):
+        some = [words[i] for i in part]
+        starts = np.cumsum([1, *(len(w) + 1 for w in some[:-1])])
+        word, *hashes = letter_grams(np.frombuffer(b" " + b" ".join(some) + b" ", np.uint8), starts, True)
+        _, first, at = np.unique(hashes[0], return_index=True, return_inverse=True)
+        counted = (np.bincount(at, c[part][word], len(first)).astype(np.float32) for c in (toxic, ordinary))
+        pieces.append((*(h[first] for h in hashes), *counted))
+    columns = [np.concatenate(x) for x in zip(*pieces)]
+    del pieces
+    gram, first, at = np.unique(columns[0], return_index=True, return_inverse=True)
+    counts = [np.bincount(at, c, len(gram)) for c in columns[4:]]
+    context, short, short_context = (c[first] for c in columns[1:4])
+    del columns, first, at
+    context = np.unique(context, return_inverse=True)[1]
+    _, one, short = np.unique(short, return_index=True, return_inverse=True)
     follows = np.bincount(short)
-    _, short_context = np.unique(short_context[first][one], return_inverse=True)
+    short_context = np.unique(short_context[one], return_inverse=True)[1]
     shared = (follows / np.bincount(short_context, follows)[short_context])[short]
 
     def probability(count: np.ndarray) -> np.ndarray:
@@ -166,7 +179,6 @@ def learn_toxicity(
 
     A word counts once for each different word before it in a piece of the documents, so that
     copies of a document add little."""
-    spark = documents.sparkSession
     id_, label = labels.columns
     for_curve = F.pmod(F.xxhash64(id_), F.lit(5)) == 0
     rows = None
@@ -178,10 +190,11 @@ def learn_toxicity(
     if not (words.toxic.any() and words.ordinary.any()):
         return None
     letters = letter_ratios([bytes(w) for w in words.word], words.toxic.to_numpy(), words.ordinary.to_numpy())
-    shared = spark.sparkContext.broadcast(letters)
+    del counts, words
+    shared = documents.sparkSession.sparkContext.broadcast(letters)
 
     def ratios(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_pieces(batches, "text"):
+        for batch in text_pieces(batches, "text", PIECE_BYTES):
             made = document_ratios(batch.column("text").to_pylist(), shared.value)
             yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(list(made), pa.list_(pa.float64()))], ["label", "ratios"])
 
@@ -198,7 +211,7 @@ def toxicity(spark: SparkSession, model: ToxicityModel | None, text: str = "text
     if model is None:
         return F.lit(0.0)
     shared = spark.sparkContext.broadcast(model)
-    return score_column(lambda texts: shared.value.scores(texts), F.col(text))
+    return score_column(lambda texts: shared.value.scores(texts), F.col(text), PIECE_BYTES)
 
 
 def stored_toxicity(spark: SparkSession, folder: str) -> ToxicityModel | None:
