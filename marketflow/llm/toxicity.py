@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketflow.llm.labels import fold, labelled_texts, score_column
-from marketflow.llm.shingles import _BASE, _BASE_INVERSE, _powers, mix, text_pieces, word_hashes
+from marketflow.llm.shingles import _BASE, _BASE_INVERSE, _powers, mix, text_pieces
+from marketflow.llm.words import Words, find_words
 
 # Bytes that a letter's probability depends on, and what a count gives up to the shared model.
 CONTEXT, DISCOUNT = 9, 0.75
@@ -29,22 +30,8 @@ _LETTERS[97:123] = np.arange(97, 123)
 _CODES = mix(np.arange(1, 257, dtype=_U))
 
 
-class Words(NamedTuple):
-    """The lower-cased letters of some texts, with spaces between words: where each word starts,
-    its hash, and the first word of each text and of the end."""
-
-    data: np.ndarray
-    starts: np.ndarray
-    hashes: np.ndarray
-    bounds: np.ndarray
-
-
-def find_words(texts: list[str | None]) -> Words:
-    lowered = [(t or "").lower().encode() for t in texts]
-    data = _LETTERS[np.frombuffer(b" " + b" ".join(lowered) + b" ", np.uint8)]
-    hashes, starts = word_hashes(data)
-    ends = np.cumsum([0, *(len(t) + 1 for t in lowered)])
-    return Words(data, starts, hashes, np.searchsorted(starts, ends))
+def letter_words(texts: list[str | None]) -> Words:
+    return find_words([(t or "").lower() for t in texts], _LETTERS)
 
 
 def letter_grams(data: np.ndarray, starts: np.ndarray, with_contexts: bool = False) -> tuple[np.ndarray, ...]:
@@ -72,18 +59,16 @@ def letter_grams(data: np.ndarray, starts: np.ndarray, with_contexts: bool = Fal
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many different words each word of a piece of the documents follows, by class."""
     for batch in text_pieces(batches, "text", PIECE_BYTES):
-        words = find_words(batch.column("text").to_pylist())
+        words = letter_words(batch.column("text").to_pylist())
         _, first, kind = np.unique(words.hashes, return_index=True, return_inverse=True)
         before = np.append(len(first), kind[:-1])
         before[words.bounds[:-1][np.diff(words.bounds) > 0]] = len(first)
-        toxic = np.repeat(batch.column("label").to_numpy() == 1, np.diff(words.bounds))
+        toxic = (batch.column("label").to_numpy() == 1)[words.texts()]
         counts = []
         for of_class in (toxic, ~toxic):
             pairs = np.unique(before[of_class] * len(first) + kind[of_class])
             counts.append(pa.array(np.bincount(pairs % max(1, len(first)), minlength=len(first)).astype(float)))
-        letters = words.data.tobytes()
-        spelt = [letters[a : letters.index(b" ", a)] for a in words.starts[first].tolist()]
-        yield pa.RecordBatch.from_arrays([pa.array(spelt, pa.binary()), *counts], ["word", "toxic", "ordinary"])
+        yield pa.RecordBatch.from_arrays([pa.array(words.spelt(first), pa.binary()), *counts], ["word", "toxic", "ordinary"])
 
 
 def letter_ratios(words: list[bytes], toxic: np.ndarray, ordinary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -126,7 +111,7 @@ def document_ratios(texts: list[str | None], model: tuple[np.ndarray, np.ndarray
     """For each text, log ratios of toxic to ordinary: the largest of one word, the largest mean
     per letter of one word, the mean of all words, and the sum of the three largest different
     ones. Texts without words have zeros."""
-    words = find_words(texts)
+    words = letter_words(texts)
     out = np.zeros((len(texts), 4))
     if not len(words.starts):
         return out
