@@ -29,6 +29,7 @@ STORE_SCHEMAS: dict[str, str] = {
         "seq BIGINT, ts TIMESTAMP_NTZ, kind STRING, actor STRING, role STRING, "
         "issued_at TIMESTAMP_NTZ, body STRING, key_check STRING"
     ),
+    "returns": "return_id BIGINT, line_id BIGINT, quantity BIGINT, returned_at TIMESTAMP_NTZ",
 }
 
 # The seven tables that make up the store's persistent state.

@@ -27,6 +27,22 @@ FROM categories c LEFT JOIN per_category k ON k.category_id = c.category_id
 GROUP BY c.name
 """
 
+# Products that no complete order holds, with the units that wait in others.
+UNSOLD_PRODUCTS_SQL = """
+WITH ordered AS (
+  SELECT l.product_id, SUM(CASE WHEN o.status = 'COMPLETE' THEN 1 ELSE 0 END) AS sales, SUM(l.quantity) AS waiting
+  FROM order_lines l JOIN store_orders o ON o.order_id = l.order_id
+  GROUP BY l.product_id
+), linked AS (
+  SELECT k.product_id, COUNT(DISTINCT k.category_id) AS categories
+  FROM product_categories k JOIN categories c ON c.category_id = k.category_id
+  GROUP BY k.product_id
+)
+SELECT p.product_id, p.name, p.price, CAST(COALESCE(o.waiting, 0) AS BIGINT) AS waiting, COALESCE(k.categories, 0) AS categories
+FROM products p LEFT JOIN ordered o ON o.product_id = p.product_id LEFT JOIN linked k ON k.product_id = p.product_id
+WHERE COALESCE(o.sales, 0) = 0
+"""
+
 
 def sql_over_views(spark: SparkSession, store: Store, text: str, prefix: str = "") -> DataFrame:
     """Register the store's tables as temporary views (optionally prefixed)
