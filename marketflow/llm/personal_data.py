@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -143,6 +143,14 @@ _HARMLESS = {
 }
 
 
+def _covered(text: str, spans: Iterable[Span]) -> bytearray:
+    """A 1 for each character that a span holds."""
+    out = bytearray(len(text))
+    for _, start, end in spans:
+        out[start:end] = b"\1" * (end - start)
+    return out
+
+
 class SpanModel(NamedTuple):
     trees: dict[str, list[Tree]]
     thresholds: dict[str, float]
@@ -152,8 +160,9 @@ class SpanModel(NamedTuple):
         where they overlap, and none that overlaps a span in a fixed format."""
         found: dict[str, list[tuple[int, int, int]]] = {kind: [] for kind in self.trees}
         for row, (text, known) in enumerate(zip(texts, fixed)):
+            covered = _covered(text, known)
             for kind, start, end in candidate_spans(text):
-                if kind in found and not any(a < end and start < b for _, a, b in known):
+                if kind in found and covered.find(1, start, end) < 0:
                     found[kind].append((row, start, end))
         scored: list[list[tuple[float, int, int, str]]] = [[] for _ in texts]
         for kind, spans in found.items():
@@ -164,11 +173,13 @@ class SpanModel(NamedTuple):
                     if score >= self.thresholds[kind]:
                         scored[row].append((-score, start - end, start, kind))
         out = []
-        for accepted in scored:
+        for text, accepted in zip(texts, scored):
             taken: list[Span] = []
+            covered = _covered(text, ()) if accepted else None
             for _, size, start, kind in sorted(accepted):
-                if not any(a < start - size and start < b for _, a, b in taken):
+                if covered.find(1, start, start - size) < 0:
                     taken.append((kind, start, start - size))
+                    covered[start : start - size] = b"\1" * -size
             out.append(taken)
         return out
 

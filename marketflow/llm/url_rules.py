@@ -24,10 +24,11 @@ def _folder(path: Column) -> Column:
     return F.regexp_extract(path, r"(?s)^(.*/)?", 0)
 
 
-def _expressions(host: Column, path: Column) -> Column:
-    """Every suffix of the host that begins at a label, with every folder that the path is in."""
-    labels, steps = F.split(host, r"\."), F.split(path, "/")
-    hosts = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."))
+def _expressions(host: Column, path: Column, labels_deep: int, folders_deep: int) -> Column:
+    """Every suffix of the host that begins at a label, with every folder that the path is in, as
+    far as `labels_deep` labels and `folders_deep` slashes go."""
+    labels, steps = F.split(host, r"\."), F.split(path, "/", folders_deep + 1)
+    hosts = F.transform(F.sequence(F.greatest(F.lit(1), F.size(labels) - labels_deep + 1), F.size(labels)), lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."))
     folders = F.transform(
         F.sequence(F.lit(0), F.size(steps) - 1),
         lambda k: F.when(k == 0, F.lit("")).otherwise(F.concat(F.array_join(F.slice(steps, F.lit(1), k), "/"), F.lit("/"))),
@@ -45,13 +46,16 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_column: str = "page_id", u
     with a null host or path fit nothing. Repeated rows each return a row.
 
     Different urls are judged once. Each is expanded into host suffixes and folders, whose short
-    digests are joined to those of the rules; whole digests and the rest of the path confirm.
+    digests are joined to those of the rules; whole digests and the rest of the path confirm. No
+    url is expanded deeper than the deepest rule, so a very long one costs no more than others.
     """
+    slashes, dots = (F.coalesce(F.max(F.length(c) - F.length(F.replace(c, F.lit(mark)))), F.lit(0)) for c, mark in (("path", "/"), ("host", ".")))
+    folders_deep, dots_deep = rules.agg(slashes, dots).first()
     located = pages.select(F.col(id_column).alias("id"), url_host(F.col(url_column)).alias("host"), url_path(F.col(url_column)).alias("path"))
     digest = F.sha2("expression", 256)
     wanted = (
         located.select("host", "path").distinct()
-        .withColumn("expression", F.explode(F.array_distinct(_expressions(F.col("host"), F.col("path")))))
+        .withColumn("expression", F.explode(F.array_distinct(_expressions(F.col("host"), F.col("path"), dots_deep + 1, folders_deep))))
         .select("host", "path", digest.alias("digest"))
         .withColumn("short", F.substring("digest", 1, SHORT_DIGITS))
     )
