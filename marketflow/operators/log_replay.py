@@ -296,5 +296,6 @@ def process_request_log(log: DataFrame, uploads: DataFrame, store: Store) -> dic
         "store_orders": final_orders,
         "order_lines": store.order_lines.unionByName(placed["lines"]),
         "escrows": lifecycle.updated_escrows(escrows_all, result["state"]),
+        "payments": lifecycle.payments_without_escrow(escrows_all, result["state"]),
         "release": lambda: (updates["checked"].unpersist(), placed["release"](), result["release"]()),
     }

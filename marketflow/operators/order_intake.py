@@ -1,7 +1,7 @@
 """Order placement from logged order requests.
 
 A request's body holds a list of items and a wallet address. Items are
-exploded with their position, checked and priced with one join to the
+listed with their position, checked and priced with one join to the
 catalog, and the first failing item per request is found with a grouped
 minimum over (position, message) — no per-request loop and no collect.
 """
@@ -16,37 +16,42 @@ from marketflow.functions.json import json_array, json_present, json_positive_lo
 from marketflow.functions.ranking import number_rows
 from marketflow.functions.text import escrow_amount, is_valid_address
 from marketflow.operators.accounts import token_error
+from marketflow.session import materialize
 from marketflow.sources.requests import REQUESTS_WITH_BODY_SQL, distinct_requests, with_body
 
 MAX_PRICE = "9999999999999999.99"  # largest DECIMAL(18,2)
+# Who sent a request, and when.
+SENT = ("seq", "ts", "kind", "actor", "role", "issued_at")
 
 
 def order_requests(log: DataFrame) -> DataFrame:
-    """Distinct order-kind requests with their parsed body `v`."""
-    return with_body(distinct_requests(log, ["order"]))
+    """Distinct order requests: who sent each and when, its address, and its `items` with typed
+    fields, telling absent keys from invalid values. Without a list, `items` is null."""
+    v = F.col("v")
+
+    def typed(item: Column, place: Column) -> Column:
+        return F.struct(
+            place.cast("int").alias("item_no"),
+            json_present(item, "id").alias("id_present"),
+            json_present(item, "quantity").alias("quantity_present"),
+            json_positive_long(item, "id").alias("product_id"),
+            json_positive_long(item, "quantity").alias("quantity"),
+        )
+
+    items = F.transform(json_array(v, "requests"), typed)
+    return with_body(distinct_requests(log, ["order"])).select(*SENT, json_string(v, "address").alias("address"), items.alias("items"))
 
 
 def parse_order_requests(log: DataFrame) -> DataFrame:
-    """One row per item of each request's `requests` list, telling absent
-    keys from invalid values. Requests without a non-empty list have none."""
-    reqs = order_requests(log).select("seq", json_array(F.col("v"), "requests").alias("items"))
-    items = reqs.select("seq", F.posexplode("items").alias("item_no", "item"))
-    item = F.col("item")
-    return items.select(
-        "seq",
-        F.col("item_no").cast("int").alias("item_no"),
-        json_present(item, "id").alias("id_present"),
-        json_present(item, "quantity").alias("quantity_present"),
-        json_positive_long(item, "id").alias("product_id"),
-        json_positive_long(item, "quantity").alias("quantity"),
-    )
+    """One row per item of each order request. Requests without a non-empty list have none."""
+    return order_requests(log).select("seq", F.inline("items"))
 
 
 def _item_message(text: str, item_no: Column) -> Column:
     return F.format_string(text + " for request number %d.", item_no)
 
 
-def checked_items(log: DataFrame, products: DataFrame) -> DataFrame:
+def checked_items(items: DataFrame, products: DataFrame) -> DataFrame:
     """Items with their catalog price and the first rule each breaks.
 
     When `products` carries `available_from` (the seq of the request that
@@ -54,7 +59,7 @@ def checked_items(log: DataFrame, products: DataFrame) -> DataFrame:
     cols = ["product_id", F.col("price").alias("unit_price")]
     if "available_from" in products.columns:
         cols.append("available_from")
-    items = parse_order_requests(log).join(products.select(*cols), "product_id", "left")
+    items = items.join(products.select(*cols), "product_id", "left")
     if "available_from" in products.columns:
         items = items.withColumn(
             "unit_price", F.when(F.col("available_from") < F.col("seq"), F.col("unit_price"))
@@ -74,37 +79,21 @@ def checked_items(log: DataFrame, products: DataFrame) -> DataFrame:
 def price_order_items(log: DataFrame, products: DataFrame) -> DataFrame:
     """Well-typed items with their catalog unit price and amount (null for an
     unknown product)."""
-    items = checked_items(log, products).where(F.col("product_id").isNotNull() & F.col("quantity").isNotNull())
+    items = checked_items(parse_order_requests(log), products).where(F.col("product_id").isNotNull() & F.col("quantity").isNotNull())
     return items.select("seq", "item_no", "product_id", "quantity", "unit_price", "amount")
 
 
-def request_summaries(log: DataFrame, products: DataFrame) -> DataFrame:
-    """Per order request: its first body error (ignoring who sent it), total
-    and item count, plus the fields placement needs."""
-    reqs = order_requests(log)
-    v = F.col("v")
-    items = json_array(v, "requests")
-    address = json_string(v, "address")
-    base = reqs.select(
-        "seq",
-        "ts",
-        "kind",
-        "actor",
-        "role",
-        "issued_at",
-        (F.coalesce(F.size(items), F.lit(-1)) > 0).alias("has_items"),
-        address.alias("address"),
-    )
-    per_request = (
-        checked_items(log, products)
-        .groupBy("seq")
-        .agg(
-            F.min(F.when(F.col("item_error").isNotNull(), F.struct("item_no", "item_error"))).alias("_first"),
-            F.try_sum("amount").alias("total"),
-            F.count(F.lit(1)).cast("int").alias("items"),
-        )
-    )
-    joined = base.join(per_request, "seq", "left")
+def request_summaries(requests: DataFrame, products: DataFrame) -> DataFrame:
+    """Per request of `order_requests`: its first body error (ignoring who sent it), total and
+    item count, plus the fields placement needs. Items carry these fields along, so requests are
+    read once and not joined to their own items."""
+    items = checked_items(requests.select(*SENT, "address", F.inline_outer("items")), products)
+    wrong = F.col("item_no").isNotNull() & F.col("item_error").isNotNull()
+    joined = items.groupBy(*SENT, "address").agg(
+        F.min(F.when(wrong, F.struct("item_no", "item_error"))).alias("_first"),
+        F.try_sum("amount").alias("total"),
+        F.count("item_no").cast("int").alias("items"),
+    ).withColumn("has_items", F.col("items") > 0)
     error = (
         F.when(~F.col("has_items"), F.lit("Field requests is missing."))
         .when(F.col("_first").isNotNull(), F.col("_first.item_error"))
@@ -115,13 +104,13 @@ def request_summaries(log: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def validate_order_requests(log: DataFrame, products: DataFrame) -> DataFrame:
-    return request_summaries(log, products).select("seq", F.col("body_error").alias("error"))
+    return request_summaries(order_requests(log), products).select("seq", F.col("body_error").alias("error"))
 
 
 def order_request_totals(log: DataFrame, products: DataFrame) -> DataFrame:
     """Totals of requests whose every item is well-typed and known; the
     address is not checked."""
-    s = request_summaries(log, products)
+    s = request_summaries(order_requests(log), products)
     ok = F.col("has_items") & F.col("item_error").isNull()
     return s.where(ok).select("seq", "items", F.col("total").cast("decimal(38,2)").alias("price"))
 
@@ -144,7 +133,7 @@ def owner_address(escrows: DataFrame) -> str | None:
 
 def open_escrows(log: DataFrame, products: DataFrame, owner: str | None) -> DataFrame:
     """The unpaid escrow each request with a valid body would open."""
-    s = request_summaries(log, products).where(F.col("body_error").isNull())
+    s = request_summaries(order_requests(log), products).where(F.col("body_error").isNull())
     return s.select(
         "seq",
         F.col("address").alias("customer_address"),
@@ -177,10 +166,11 @@ def place_orders(
     Accepted requests get order ids after the stored maximum in seq order;
     `max_order_id` and `max_line_id`, when given, replace the stored maxima.
     """
-    # The judged requests feed the outcomes and all three appended tables;
-    # keep them (memory, spilling to disk) rather than re-parsing each body
-    # per branch. The caller releases them with result["release"]().
-    s = request_summaries(log, products).persist(StorageLevel.MEMORY_AND_DISK)
+    # The log is parsed once, into a table that both the checks and the new lines read. The judged
+    # requests feed the outcomes and all three appended tables; the caller releases them with
+    # result["release"]().
+    requests = materialize(order_requests(log))
+    s = request_summaries(requests, products).persist(StorageLevel.MEMORY_AND_DISK)
     too_big = F.col("total") > F.lit(MAX_PRICE).cast("decimal(38,2)")
     error = F.coalesce(
         token_error(F.lit("customer")),
@@ -204,7 +194,7 @@ def place_orders(
         contract_address(F.col("order_id")).alias("contract_address"),
     )
     max_line = max_line_id if max_line_id is not None else order_lines.agg(F.max("line_id")).first()[0] or 0
-    items = parse_order_requests(log).join(numbered.select("seq", "order_id"), "seq")
+    items = requests.join(numbered.select("seq", "order_id"), "seq").select("seq", "order_id", F.inline("items"))
     new_lines = number_rows(
         items, [F.col("seq").asc(), F.col("item_no").asc()], "line_id", max_line + 1
     ).select("line_id", "order_id", "product_id", "quantity")

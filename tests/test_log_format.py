@@ -38,10 +38,12 @@ def test_payment_without_an_escrow_is_kept(spark):
     address = "0x" + "a" * 40
     log = rows(spark, LOG, [(1, None, "pay", None, None, None, '{"id":1}', "ok"), (2, None, "pick_up_order", None, None, None, json.dumps({"id": 1, "address": address}), None)])
     first = lifecycle.replay(lifecycle.parse_commands(log.where("seq = 1")), orders, escrows)
-    later = lifecycle.updated_escrows(escrows, first["state"])
-    assert [(r.order_id, r.paid) for r in later.collect()] == [(1, True)]
-    second = lifecycle.replay(lifecycle.parse_commands(log.where("seq = 2")), lifecycle.updated_orders(orders, first["state"]), later)
+    assert lifecycle.updated_escrows(escrows, first["state"]).isEmpty()
+    payments = lifecycle.payments_without_escrow(escrows, first["state"])
+    assert [tuple(r) for r in payments.collect()] == [(1, True, None)]
+    second = lifecycle.replay(lifecycle.parse_commands(log.where("seq = 2")), lifecycle.updated_orders(orders, first["state"]), escrows, payments)
     assert second["outcomes"].first().error is None
+    assert [tuple(r) for r in lifecycle.payments_without_escrow(escrows, second["state"], payments).collect()] == [(1, True, address)]
 
 
 def test_exported_documents_hold_three_keys(spark):
