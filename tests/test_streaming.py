@@ -1,3 +1,4 @@
+import datetime
 import os
 
 import pytest
@@ -99,7 +100,7 @@ def test_lifecycle_stream_survives_restart(spark, arrival):
     got = {r.seq: (r.order_id, r.kind, r.error) for r in commands.lifecycle_outcomes(spark, base).collect()}
     want, final = model.replay(root)
     assert got == want
-    final_orders, _ = commands.final_lifecycle_state(spark, ckpt, orders, escrows)
+    final_orders = commands.final_lifecycle_state(spark, ckpt, orders, escrows)["store_orders"]
     assert {r.order_id: r.status for r in final_orders.collect()} == {k: v[0] for k, v in final.items()}
 
 
@@ -180,6 +181,31 @@ def test_stream_table_reads_file_and_folder_tables(spark):
         assert spark.read.parquet(out).count() == expected
 
 
+def test_file_in_two_parts_is_judged_once(spark):
+    from marketflow.streaming import catalog as stream_catalog
+
+    work = tempfile.mkdtemp(prefix="mf-stream-", dir="/tmp")
+    schema = "file STRING, line_no BIGINT, line STRING, uploaded_at TIMESTAMP_NTZ"
+    at = datetime.datetime(2024, 1, 1)
+    # Made-up uploads: b's second part has a bad price, so b fails as a whole and c may add Pear.
+    parts = [
+        [("a", 0, "Fruit,Apple,1", at), ("b", 0, "Fruit,Pear,2", at), ("c", 0, "Fruit,Pear,3", at)],
+        [("b", 1, "Fruit,Plum,none", at), ("b", 0, "Fruit,Pear,2", at)],
+    ]
+    empty = [spark.createDataFrame([], s) for s in ("product_id BIGINT, name STRING, price DECIMAL(18,2)", "category_id BIGINT, name STRING", "link_id BIGINT, product_id BIGINT, category_id BIGINT")]
+    for i, part in enumerate(parts):
+        spark.createDataFrame(part, schema).coalesce(1).write.parquet(f"{work}/uploads/part{i}")
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(f"{work}/uploads")
+        stream_catalog.start_catalog_stream(spark, stream, *empty, f"{work}/out", f"{work}/checkpoint").awaitTermination()
+        if i == 0:
+            got = {r.file: (r.error, r.new_products) for r in stream_catalog.catalog_stream_report(spark, f"{work}/out").collect()}
+            assert got == {"a": (None, 1), "b": (None, 1), "c": ("Product Pear already exists.", 0)}
+    got = {r.file: (r.error, r.new_products) for r in stream_catalog.catalog_stream_report(spark, f"{work}/out").collect()}
+    assert got == {"a": (None, 1), "b": ("Incorrect price on line 1.", 0), "c": (None, 1)}
+    products = stream_catalog.catalog_stream_table(spark, f"{work}/out", "products", "product_id BIGINT, name STRING, price DECIMAL(18,2)")
+    assert sorted((r.product_id, r.name, int(r.price)) for r in products.collect()) == [(1, "Apple", 1), (2, "Pear", 3)]
+
+
 def test_catalog_stream_survives_restart(spark):
     import model
     from marketflow.streaming import catalog as stream_catalog
