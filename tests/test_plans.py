@@ -45,6 +45,11 @@ def test_scans_are_pruned_and_filtered(spark):
     assert "In(kind, [delivered,pay,pick_up_order])" in text
 
 
+def test_order_checks_read_the_log_once(spark):
+    plan = orders.validate_order_requests(spark, scale_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [seq") == 1
+
+
 def test_best_seller_is_split_over_tasks(spark):
     """Half of all lines hold product 1; their join with the catalog must be split."""
     products = spark.range(50).selectExpr("id AS product_id", "concat('p', id) AS name", "CAST(1 AS DECIMAL(18,2)) AS price")
