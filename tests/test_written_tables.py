@@ -9,7 +9,7 @@ import pytest
 
 import model
 from conftest import scale_dir
-from marketflow.plans import lifecycle, orders
+from marketflow.plans import accounts, lifecycle, orders
 
 
 @pytest.fixture
@@ -19,7 +19,7 @@ def written(spark):
     before = spark.conf.get("marketflow.output.dir", None)
     spark.conf.set("marketflow.output.dir", out)
 
-    def read(job, table):
+    def read(job, table=""):
         (run,) = os.listdir(f"{out}/{job}")
         return [r.asDict() for r in spark.read.parquet(f"{out}/{job}/{run}/{table}").collect()]
 
@@ -71,3 +71,20 @@ def test_replayed_escrows_and_payments(spark, written):
         if order in escrows:
             assert escrows[order]["paid"] == paid
     assert {p["order_id"] for p in written("replay_lifecycle", "payments")} == {o for o, s in state.items() if s[1]} - stored.keys()
+
+
+def test_registered_accounts(spark, written):
+    root = scale_dir("sf0.001")
+    accounts.register_accounts(spark, root)
+    log = {r["seq"]: model.body(r) for r in model.distinct_log(root, {"register_customer", "register_courier"})}
+    accepted = {(user, log[seq]["email"], log[seq]["forename"], role) for seq, (user, role, error) in model.registrations(root).items() if error is None}
+    new = added(written("accounts"), model.load(root, "accounts"), "user_id")
+    assert accepted and {(r["user_id"], r["email"], r["forename"], r["role"]) for r in new} == accepted
+
+
+def test_deleted_accounts(spark, written):
+    root = scale_dir("sf0.001")
+    accounts.delete_accounts(spark, root)
+    gone = {user for user, error in model.deletions(root).values() if error is None}
+    stored = model.load(root, "accounts")
+    assert gone and sorted(r["user_id"] for r in written("accounts")) == sorted(r["user_id"] for r in stored if r["user_id"] not in gone)
