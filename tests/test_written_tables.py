@@ -9,7 +9,7 @@ import pytest
 
 import model
 from conftest import scale_dir
-from marketflow.plans import accounts, lifecycle, orders
+from marketflow.plans import accounts, catalog, lifecycle, orders
 
 
 @pytest.fixture
@@ -88,3 +88,17 @@ def test_deleted_accounts(spark, written):
     gone = {user for user, error in model.deletions(root).values() if error is None}
     stored = model.load(root, "accounts")
     assert gone and sorted(r["user_id"] for r in written("accounts")) == sorted(r["user_id"] for r in stored if r["user_id"] not in gone)
+
+
+def test_imported_catalog(spark, written):
+    root = scale_dir("sf0.001")
+    catalog.import_catalog(spark, root)
+    files = model.import_catalog(root)
+    lines = [fields for (file, _), (_, fields, _) in model.check_lines(root).items() if files[file][0] is None]
+    new = added(written("import_catalog", "products"), model.load(root, "products"), "product_id")
+    assert lines and Counter((r["name"], r["price"]) for r in new) == Counter((f[1], model.price_of(f[2])) for f in lines)
+    names = {c["category_id"]: c["name"].lower() for c in written("import_catalog", "categories")}
+    products = {r["product_id"]: r["name"] for r in new}
+    links = added(written("import_catalog", "product_categories"), model.load(root, "product_categories"), "link_id")
+    got = Counter((products[r["product_id"]], names[r["category_id"]]) for r in links)
+    assert got == Counter((f[1], piece.lower()) for f in lines for piece in f[0].split("|"))
