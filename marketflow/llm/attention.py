@@ -14,10 +14,13 @@ from typing import NamedTuple
 import numpy as np
 
 BLOCK, HEADS, WIDTH, HIDDEN = 16, 1, 24, 32
-# Rows of a product that is made at once.
-ROWS = 256
+# Multiplications of a product that is made at once.
+PRODUCT = 1 << 18
+# Nodes next to the tree's root. Most steps of most paths are among them, so they are worked out for
+# every token, in one product; the others only for the tokens below them.
+TOP = 128
 # Blocks that are scored together, those of a step of training, and its size.
-TOGETHER, STEP, RATE = 512, 64, 0.1
+TOGETHER, STEP, RATE = 512, 128, 0.1
 _FAR = np.float32(-1e9)
 # The largest log odds of a node, and what each id counts if it never occurred.
 MOST_ODDS, RARE = 10, 0.01
@@ -79,14 +82,16 @@ def blocks_of(texts: list[np.ndarray], starts: np.ndarray) -> tuple[np.ndarray,
 def _times(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     """rows @ matrix, in products too small to be dealt to threads: a task has a core of its own."""
     out = np.empty((len(rows), matrix.shape[1]), np.float32)
-    for low in range(0, len(rows), ROWS):
-        np.matmul(rows[low : low + ROWS], matrix, out=out[low : low + ROWS])
+    together = max(1, PRODUCT // matrix.size)
+    for low in range(0, len(rows), together):
+        np.matmul(rows[low : low + together], matrix, out=out[low : low + together])
     return out
 
 
 def _summed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """a.T @ b, likewise."""
-    return sum(a[low : low + ROWS].T @ b[low : low + ROWS] for low in range(0, len(a), ROWS))
+    together = max(1, PRODUCT // (a.shape[1] * b.shape[1]))
+    return sum(a[low : low + together].T @ b[low : low + together] for low in range(0, len(a), together))
 
 
 def _row_sums(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -94,6 +99,8 @@ def _row_sums(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndar
     order = np.argsort(rows, kind="stable")
     ordered = rows[order]
     first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[: len(rows)])
+    if not len(rows):
+        return first, first, values
     return ordered[first].astype(np.int64), np.diff(np.append(first, len(rows))), np.add.reduceat(values[order], first)
 
 
@@ -154,8 +161,16 @@ class Attention:
         ends = np.cumsum(sizes)
         steps = np.arange(ends[-1] if len(ends) else 0) + np.repeat(bounds[some] - ends + sizes, sizes)
         nodes, sides = np.take(self.tree.nodes, steps), np.take(self.tree.sides, steps)
-        states, ways = np.repeat(state[places], sizes, axis=0), np.take(w["nodes"], nodes, axis=0)
-        odds = sides * (np.einsum("ij,ij->i", states, ways) + np.take(w["odds"], nodes))
+        # Nodes are numbered towards the root.
+        low = max(0, len(w["nodes"]) - TOP)
+        top, states, token = w["nodes"][low:], state[places], np.repeat(np.arange(len(places)), sizes)
+        near, far = np.flatnonzero(nodes >= low), np.flatnonzero(nodes < low)
+        cells = token[near] * len(top) + (nodes[near] - low)
+        below, ways = np.take(states, token[far], axis=0), np.take(w["nodes"], nodes[far], axis=0)
+        odds = np.take(w["odds"], nodes)
+        odds[near] += np.take(_times(states, top.T), cells)
+        odds[far] += np.einsum("ij,ij->i", below, ways)
+        odds *= sides
         # Bounded, so that no path has a probability of 0; both sides of a node still add up to 1.
         side = np.tanh(np.clip(odds, -MOST_ODDS, MOST_ODDS) / 2) / 2 + np.float32(0.5)
         logs = np.zeros(n * BLOCK)
@@ -165,10 +180,18 @@ class Attention:
             return logs.reshape(n, BLOCK), {}
 
         slope = sides * (1 - side)
-        found, often, sums = _row_sums(nodes, np.column_stack([states, np.ones(len(states), np.float32)]) * slope[:, None])
+        table = np.zeros((len(places), len(top)), np.float32)
+        table.ravel()[cells] = slope[near]
+        found, often, sums = _row_sums(nodes[far], np.column_stack([below, np.ones(len(far), np.float32)]) * slope[far, None])
+        found, often = np.append(found, np.arange(low, low + len(top))), np.append(often, np.bincount(nodes[near] - low, minlength=len(top)))
+        sums = np.concatenate([sums, np.column_stack([_summed(table, states), table.sum(axis=0)])])
         slopes = {"nodes": (found, often, sums[:, :-1]), "odds": (found, often, sums[:, -1:])}
+        d_states = _times(table, top)
+        if len(far):
+            above, first_far = token[far], np.flatnonzero(np.diff(token[far], prepend=-1))
+            d_states[above[first_far]] += np.add.reduceat(ways * slope[far, None], first_far)
         d_state = np.zeros_like(state)
-        d_state[places] = np.add.reduceat(ways * slope[:, None], ends - sizes)
+        d_state[places] = d_states
         d_hidden = _times(d_state, w["down"].T) * (hidden > 0)
         d_mixed = d_state + _times(d_hidden, w["up"].T)
         d_seen = heads(_times(d_mixed, w["out"].T).reshape(n, BLOCK, WIDTH))

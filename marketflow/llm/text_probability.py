@@ -29,8 +29,8 @@ PIECE_BYTES, SUBWORD_BYTES = 1 << 19, 1 << 19
 # Words whose subwords a task remembers.
 KNOWN_WORDS = 50_000
 # Texts are learnt in passages of this many subwords. The first WARM_TEXTS texts train the model
-# that all tasks start from; then one in PASSAGES passages of all texts trains it further.
-PASSAGE, WARM_TEXTS, PASSAGES = 128, 1000, 16
+# that all tasks start from; then every passage of all texts trains it further.
+PASSAGE, WARM_TEXTS = 128, 1000
 # Added to each word's count, so that new words have a probability.
 PRIOR = 0.1
 # Rows of a weight that travel together, and groups that they are first added up in.
@@ -89,7 +89,7 @@ def _word_keys(batches: Iterator[pa.RecordBatch], opens: np.ndarray) -> Iterator
         cells, times = np.unique(text * len(kinds) + kind, return_counts=True)
         lists = pa.array(np.searchsorted(cells, np.arange(len(batch) + 1) * len(kinds)).astype(np.int32))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("row"), *(pa.ListArray.from_arrays(lists, pa.array(x)) for x in (kinds[cells % len(kinds)], times))], ["row", "keys", "times"]
+            [batch.column("row"), batch.column("learn"), *(pa.ListArray.from_arrays(lists, pa.array(x)) for x in (kinds[cells % len(kinds)], times))], ["row", "learn", "keys", "times"]
         )
 
 
@@ -161,7 +161,7 @@ def _train(texts: DataFrame, model: Attention, one_in: int) -> Attention:
     return Attention(model.tree, weights)
 
 
-def learn_subwords(texts: DataFrame, one_in: int = PASSAGES) -> Attention:
+def learn_subwords(texts: DataFrame, one_in: int = 1) -> Attention:
     """A model of `texts` (row, subwords). It starts from the counts of all subwords in all texts."""
     counts = np.zeros(END + 1)
     for row in texts.select("subwords").mapInArrow(_subword_counts, "id long, count long").groupBy("id").agg(F.sum("count").alias("count")).toLocalIterator():
@@ -170,15 +170,15 @@ def learn_subwords(texts: DataFrame, one_in: int = PASSAGES) -> Attention:
     return _train(texts, _train(first, Attention.new(counts), 1), one_in)
 
 
-def text_probability(documents: DataFrame, vocabulary: str, id_column: str = "doc_id", text_column: str = "text", learn: str = "learn", one_in: int = PASSAGES) -> DataFrame:
+def text_probability(documents: DataFrame, vocabulary: str, id_column: str = "doc_id", text_column: str = "text", learn: str = "learn", one_in: int = 1) -> DataFrame:
     """How likely each text is, learnt from the rows where the column `learn` is true. Every row
     returns one: the id; `learn`; n_tokens, its words and its end; n_known, those that the learnt
     texts have; train_tokens, how many those have in all; base_score, the log10 probability by
     the words' counts alone; score, that of the attention model, which reads each word after the
     ones before it. A-Z count as a-z.
 
-    Words, subwords and their counts come from all learnt texts. The attention model's weights are
-    trained on one in `one_in` passages of them. Null and empty texts have an end and no words;
+    Words, subwords, their counts and the attention model's weights come from the whole of all
+    learnt texts; a caller in a hurry may train the weights on one in `one_in` passages. Null and empty texts have an end and no words;
     a very long text is read whole. Without any text to learn from, every subword is equally
     likely at first and base scores are 0."""
     rows = documents.select(F.col(id_column).alias("id"), F.coalesce(learn, F.lit(False)).alias("learn"), F.col(text_column).alias("text"))
@@ -188,12 +188,13 @@ def text_probability(documents: DataFrame, vocabulary: str, id_column: str = "do
 
     encoding = _tokenizer(vocabulary)
     opens = np.array([encoding.decode_single_token_bytes(i)[:1] == b" " for i in range(END)] + [True])
-    keys = lambda texts: texts.select("row", "subwords").mapInArrow(lambda x: _word_keys(x, opens), "row long, keys array<long>, times array<long>")
-    counts = materialize(key_counts(keys(learnt)))
+    # Written, so that they are found once and no task needs a second Python process for them.
+    keys = materialize(encoded.select("row", "learn", "subwords").mapInArrow(lambda x: _word_keys(x, opens), "row long, learn boolean, keys array<long>, times array<long>"))
+    counts = materialize(key_counts(keys.where("learn")))
     tokens, kinds = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     total = tokens + PRIOR * (kinds + 1)
     values = counts.select("key", "count", F.lit(1).cast("long").alias("n_known"), F.log10((F.col("count") + PRIOR) / total).alias("known_score"))
-    sums = key_sums(keys(encoded), values)
+    sums = key_sums(keys, values)
 
     shared = documents.sparkSession.sparkContext.broadcast(learn_subwords(learnt, one_in))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marketflow.llm.attention import BLOCK, Attention, frequency_tree
 from marketflow.llm.packing import VOCABULARY
-from marketflow.llm.text_probability import text_probability
+from marketflow.llm.text_probability import learn_subwords, passages, text_probability
 
 STARTS = np.zeros(1, np.int64)
 
@@ -87,6 +87,17 @@ def test_counts_and_base_scores_with_odd_rows(spark):
     assert all(r.score < 0 and math.isfinite(r.score) for r in found)
 
 
+def test_every_subword_of_every_text_is_learnt(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr("marketflow.llm.text_probability._train", lambda texts, model, one_in: steps.append((texts, one_in)) or model)
+    sizes = [0, 1, 127, 128, 129, 5000, *range(40)]
+    learn_subwords(spark.createDataFrame([(i, np.full(n, i, "<u2").tobytes()) for i, n in enumerate(sizes)], "row long, subwords binary"))
+    texts, one_in = steps[-1]
+    rows = texts.collect()
+    found, _ = passages([np.frombuffer(r.subwords, "<u2") for r in rows], [r.row for r in rows], one_in)
+    assert np.bincount(np.concatenate(found), minlength=len(sizes)).tolist() == sizes
+
+
 @pytest.mark.parametrize("texts", [[], ["none to learn from", None]])
 def test_nothing_to_learn_from(spark, texts):
     table = spark.createDataFrame([(i, t, False) for i, t in enumerate(texts)], "doc_id long, text string, learn boolean")
