@@ -38,6 +38,14 @@ def test_best_seller_keeps_ten_partners_before_its_rows_meet(spark):
     assert sorted(set(limits)) == ["Final", "Partial"]
 
 
+def test_partners_are_counted_from_parts_of_baskets(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "PIECE", 2)
+    monkeypatch.setattr(baskets, "ORDERS_A_PART", 3)
+    found = analysis.bought_together(spark, scale_dir("sf0.001"))
+    assert_matches_sql(found, scale_dir("sf0.001"), baskets.BOUGHT_TOGETHER_SQL)
+    assert not re.search(r"hashpartitioning\(product_id#\d+L?, other_id#", found._jdf.queryExecution().executedPlan().toString())
+
+
 def test_visit_ends_after_an_hour_of_silence(spark):
     at = lambda text: datetime.datetime.fromisoformat(f"2024-01-01T{text}")
     times = ["10:00:00", "10:59:59.999999", "11:59:59.999998", "12:59:59.999998", "13:30:00", "13:00:00"]
