@@ -27,10 +27,12 @@ def audit_store(
     store_orders: DataFrame, order_lines: DataFrame, products: DataFrame, product_categories: DataFrame, categories: DataFrame, escrows: DataFrame, accounts: DataFrame
 ) -> DataFrame:
     """(fault, id): every row that names one that isn't stored, or whose order and escrow disagree.
-    Each check reads only the keys that it compares."""
+    Each check reads only the keys that it compares. A task keeps the different stored keys of its
+    part and lets the rows pass by, so that neither many rows nor a key that most of them name
+    have to be held or sorted."""
 
     def missing(fault: str, rows: DataFrame, id_: str, key: str, stored: DataFrame, stored_key: str) -> DataFrame:
-        known = stored.select(F.col(stored_key).alias("_key")).distinct()
+        known = stored.select(F.col(stored_key).alias("_key")).hint("shuffle_hash")
         lost = rows.select(F.col(id_).alias("id"), F.col(key).alias("_key")).join(known, "_key", "left_anti")
         return lost.select(F.lit(fault).alias("fault"), "id")
 
@@ -44,7 +46,7 @@ def audit_store(
         ("order_without_account", store_orders, "order_id", "customer", accounts, "email"),
     ):
         faults = faults.unionByName(missing(*check))
-    states = store_orders.select("order_id", "status").join(escrows.select("order_id", "paid", "courier_address"), "order_id")
+    states = store_orders.select("order_id", "status").hint("shuffle_hash").join(escrows.select("order_id", "paid", "courier_address"), "order_id")
     on_the_way, no_courier = F.col("status").isin("PENDING", "COMPLETE"), F.col("courier_address").isNull()
     found = F.array(
         F.when(on_the_way & ~F.coalesce("paid", F.lit(False)), "unpaid_on_the_way"),

@@ -8,7 +8,9 @@ import pytest
 
 from conftest import assert_matches_sql, duck_rows, rows_of_df, scale_dir
 from marketflow.operators.upkeep import AUDIT_STORE_SQL
+from marketflow.operators import upkeep as operators
 from marketflow.plans import upkeep
+from marketflow.sources.tables import STORE_SCHEMAS
 
 
 @pytest.fixture()
@@ -25,6 +27,18 @@ def test_audit_matches_sql(spark, scale):
     assert_matches_sql(upkeep.audit_store(spark, scale_dir(scale)), scale_dir(scale), AUDIT_STORE_SQL)
 
 
+def test_audit_sorts_no_rows_to_find_faults(spark):
+    names = ("store_orders", "order_lines", "products", "product_categories", "categories", "escrows", "accounts")
+    tables = [spark.createDataFrame([], STORE_SCHEMAS[name]) for name in names]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = operators.audit_store(*tables)._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("ShuffledHashJoin") == 8 and "SortMergeJoin" not in plan
+
+
 def test_merged_products_are_named_everywhere(spark, out):
     root = scale_dir("sf0.01")
     kept = {r.product_id: r.kept_id for r in upkeep.merge_duplicate_products(spark, root, out).collect()}
