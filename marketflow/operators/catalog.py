@@ -156,6 +156,8 @@ def taken_by_earlier_files(checked: DataFrame) -> DataFrame:
     any of its names is accepted. The earliest undecided file is always
     decided, so the rounds end; in practice one or two suffice.
     """
+    # Written, so that the rounds don't parse every line again.
+    checked = materialize(checked)
     fkey = F.struct("uploaded_at", "file")
     lines = checked.withColumn("fkey", fkey).withColumn("name_key", F.lower(F.col("name")))
     bad_files = lines.where(F.col("error").isNotNull()).select("file").distinct()

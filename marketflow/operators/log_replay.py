@@ -22,11 +22,15 @@ sequential loop:
 
 Requests of a kind that needs a token are refused first when the token is
 missing, of the wrong role or expired; a refused request changes nothing.
+
+Each kind's requests are read from the log, freed of copies and parsed once,
+into a written table of typed fields that all later steps share; so are the
+states that several steps look up.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketflow.functions.json import field_missing, json_string
@@ -37,16 +41,22 @@ from marketflow.operators.accounts import (
     MISSING_AUTH,
     REGISTRATION_KINDS,
     registration_checks,
+    registrations,
     required_role,
     token_error,
     token_fresh,
 )
+from marketflow.session import materialize
 from marketflow.sources.requests import distinct_requests, with_body
 from marketflow.sources.tables import Store
 
 BEFORE_ALL = lifecycle.BEFORE_ALL
 
 
+def _no_ref() -> Column:
+    return F.lit(None).cast("bigint").alias("ref")
+
+
 def _account_state(events: DataFrame, probes: DataFrame, stored: DataFrame) -> DataFrame:
     """Per probe (email, seq): deletions before it, seqs of the last
     registration and deletion before it, stored count k, and the derived
@@ -97,10 +107,10 @@ def _last_accepted_reg(accepted_regs: DataFrame, probes: DataFrame) -> DataFrame
     )
 
 
-def replay_accounts(reqs: DataFrame, accounts: DataFrame) -> dict[str, DataFrame]:
+def replay_accounts(log: DataFrame, accounts: DataFrame) -> dict[str, DataFrame]:
     """Registrations, deletions and logins interleaved in seq order."""
-    regs = registration_checks(reqs.where(F.col("kind").isin(list(REGISTRATION_KINDS))))
-    dels = reqs.where(F.col("kind") == F.lit("delete")).select(
+    regs = materialize(registration_checks(registrations(log)))
+    dels = distinct_requests(log, ["delete"]).select(
         "seq",
         F.col("actor").alias("email"),
         (
@@ -110,8 +120,9 @@ def replay_accounts(reqs: DataFrame, accounts: DataFrame) -> dict[str, DataFrame
             & F.coalesce(token_fresh(F.col("ts"), F.col("issued_at")), F.lit(False))
         ).alias("authorized"),
     )
+    dels = materialize(dels)
     v = F.col("v")
-    logins = reqs.where(F.col("kind") == F.lit("login")).select(
+    logins = with_body(distinct_requests(log, ["login"])).select(
         "seq",
         "ts",
         json_string(v, "email").alias("email"),
@@ -121,6 +132,7 @@ def replay_accounts(reqs: DataFrame, accounts: DataFrame) -> dict[str, DataFrame
         .when(~is_valid_email(json_string(v, "email")), F.lit("Invalid email."))
         .alias("pre_error"),
     )
+    logins = materialize(logins)
     stored = accounts.where(F.col("email").isNotNull())
     events = regs.where(F.col("pre_error").isNull()).select("email", "seq", F.lit("reg").alias("etype")).unionByName(
         dels.where(F.col("authorized")).select("email", "seq", F.lit("del").alias("etype"))
@@ -128,23 +140,21 @@ def replay_accounts(reqs: DataFrame, accounts: DataFrame) -> dict[str, DataFrame
     probes = events.select("email", "seq").unionByName(
         logins.where(F.col("pre_error").isNull()).select("email", "seq")
     )
-    state = _account_state(events, probes, stored)
+    state = materialize(_account_state(events, probes, stored))
 
     reg_state = regs.join(state, ["email", "seq"], "left")
-    reg_ok = F.col("pre_error").isNull() & F.col("phase2") & ~F.col("held")
+    reg_ok = F.coalesce(F.col("pre_error").isNull() & F.col("phase2") & ~F.col("held"), F.lit(False))
     max_user = accounts.agg(F.max("user_id")).first()[0] or 0
     accepted_regs = reg_state.where(reg_ok).select("seq", "kind", "email", "forename", "surname", "credential")
     accepted = number_rows(accepted_regs, [F.col("seq").asc()], "user_id", max_user + 1).withColumn(
         "role", F.when(F.col("kind") == F.lit("register_courier"), F.lit("courier")).otherwise(F.lit("customer"))
     )
-    reg_out = reg_state.join(accepted.select("seq", "user_id"), "seq", "left").select(
-        "seq",
-        "kind",
-        F.coalesce(F.col("pre_error"), F.when(F.col("user_id").isNull(), F.lit("Email already exists."))).alias("error"),
-        F.col("user_id").alias("ref"),
+    refused = F.coalesce(F.col("pre_error"), F.lit("Email already exists."))
+    reg_out = reg_state.where(~reg_ok).select("seq", "kind", refused.alias("error"), _no_ref()).unionByName(
+        accepted.select("seq", "kind", F.lit(None).cast("string").alias("error"), F.col("user_id").alias("ref"))
     )
 
-    lar = _last_accepted_reg(accepted, probes)
+    lar = materialize(_last_accepted_reg(accepted, probes))
     # Only stored accounts whose email a deletion or login names need numbering.
     named = probes.select("email").distinct()
     ranked = keyed_running_sums(
@@ -158,7 +168,7 @@ def replay_accounts(reqs: DataFrame, accounts: DataFrame) -> dict[str, DataFrame
     from_new = del_state.where(del_ok & F.col("phase2")).join(
         accepted.select(F.col("seq").alias("lar"), F.col("user_id").alias("removed")), "lar"
     )
-    removed = from_stored.select("seq", "removed").unionByName(from_new.select("seq", "removed"))
+    removed = materialize(from_stored.select("seq", "removed").unionByName(from_new.select("seq", "removed")))
     del_out = dels.join(removed, "seq", "left").select(
         "seq",
         F.lit("delete").alias("kind"),
@@ -195,12 +205,12 @@ def replay_accounts(reqs: DataFrame, accounts: DataFrame) -> dict[str, DataFrame
     return {"outcomes": reg_out.unionByName(del_out).unionByName(login_out), "accounts": final}
 
 
-def replay_updates(reqs: DataFrame, uploads: DataFrame, store: Store) -> dict[str, DataFrame]:
+def replay_updates(log: DataFrame, uploads: DataFrame, store: Store) -> dict[str, DataFrame]:
     """Each authorised update request imports the file it names, one file at
     a time in seq order; products added exist for later requests."""
-    updates = reqs.where(F.col("kind") == F.lit("update")).select(
+    updates = materialize(with_body(distinct_requests(log, ["update"])).select(
         "seq", "ts", json_string(F.col("v"), "file").alias("file"), token_error(F.lit("owner")).alias("auth")
-    )
+    ))
     wanted = updates.where(F.col("auth").isNull() & F.col("file").isNotNull() & (F.col("file") != F.lit("")))
     # Each request's file becomes its own upload, ordered by the request's seq.
     relabelled = uploads.join(wanted.select("seq", "file"), "file").select(
@@ -248,37 +258,30 @@ def process_request_log(log: DataFrame, uploads: DataFrame, store: Store) -> dic
     error, ref) and the final store tables; `ref` is the new or removed
     user_id, the logged-in user_id, the new order_id, the order a command
     names, or the number of products an update added."""
-    reqs = with_body(distinct_requests(log))
-    accounts = replay_accounts(reqs, store.accounts)
-    updates = replay_updates(reqs, uploads, store)
+    accounts = replay_accounts(log, store.accounts)
+    updates = replay_updates(log, uploads, store)
 
     catalog_then = store.products.select("product_id", "name", "price", F.lit(BEFORE_ALL).cast("bigint").alias("available_from")).unionByName(
         updates["added_products"]
     )
     owner = order_intake.owner_address(store.escrows)
-    placed = order_intake.place_orders(
-        reqs.drop("v"), catalog_then, store.store_orders, store.order_lines, owner
-    )
+    placed = order_intake.place_orders(log, catalog_then, store.store_orders, store.order_lines, owner)
     order_out = placed["outcomes"].select(
         "seq", F.lit("order").alias("kind"), "error", F.col("order_id").alias("ref")
     )
-    born = placed["outcomes"].where(F.col("order_id").isNotNull()).select("order_id", F.col("seq").alias("born_seq"))
     orders_all = store.store_orders.withColumn("born_seq", F.lit(BEFORE_ALL).cast("bigint")).unionByName(
-        placed["orders"].join(born, "order_id")
+        placed["born"]
     )
     escrows_all = store.escrows.unionByName(placed["escrows"])
 
-    commands = lifecycle.parse_commands(reqs.drop("v"))
-    auth = reqs.select("seq", token_error(required_role(F.col("kind"))).alias("auth"))
-    commands = commands.join(auth, "seq")
+    auth = token_error(required_role(F.col("kind"))).alias("auth")
+    commands = materialize(lifecycle.parse_commands(log, also=(auth,)))
     result = lifecycle.replay(commands.where(F.col("auth").isNull()).drop("auth"), orders_all, escrows_all)
-    command_out = commands.join(result["outcomes"].select("seq", F.col("error").alias("_e")), "seq", "left").select(
-        "seq", "kind", F.coalesce(F.col("auth"), F.col("_e")).alias("error"), F.col("order_id").alias("ref")
-    )
+    refused = commands.where(F.col("auth").isNotNull()).select("seq", "order_id", "kind", F.col("auth").alias("error"))
+    command_out = result["outcomes"].unionByName(refused).select("seq", "kind", "error", F.col("order_id").alias("ref"))
     handled = list(REGISTRATION_KINDS) + ["login", "delete", "update", "order"] + list(lifecycle.COMMAND_KINDS)
-    others = reqs.where(~F.col("kind").isin(handled)).select(
-        "seq", "kind", token_error(required_role(F.col("kind"))).alias("error"), F.lit(None).cast("bigint").alias("ref")
-    )
+    others = distinct_requests(log.where(~F.col("kind").isin(handled)), columns=("ts", "kind", "actor", "role", "issued_at"))
+    others = others.select("seq", "kind", token_error(required_role(F.col("kind"))).alias("error"), _no_ref())
     outcomes = (
         accounts["outcomes"]
         .unionByName(updates["outcomes"])

@@ -12,7 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketflow.functions.json import json_array, json_present, json_positive_long, json_string
+from marketflow.functions.json import json_array, json_string, positive_long
 from marketflow.functions.ranking import number_rows
 from marketflow.functions.text import escrow_amount, is_valid_address
 from marketflow.operators.accounts import token_error
@@ -32,13 +32,13 @@ def order_requests(log: DataFrame) -> DataFrame:
     def typed(item: Column, place: Column) -> Column:
         return F.struct(
             place.cast("int").alias("item_no"),
-            json_present(item, "id").alias("id_present"),
-            json_present(item, "quantity").alias("quantity_present"),
-            json_positive_long(item, "id").alias("product_id"),
-            json_positive_long(item, "quantity").alias("quantity"),
+            item["id"].isNotNull().alias("id_present"),
+            item["quantity"].isNotNull().alias("quantity_present"),
+            positive_long(item["id"]).alias("product_id"),
+            positive_long(item["quantity"]).alias("quantity"),
         )
 
-    items = F.transform(json_array(v, "requests"), typed)
+    items = F.transform(json_array(v, "requests", ("id", "quantity")), typed)
     return with_body(distinct_requests(log, ["order"])).select(*SENT, json_string(v, "address").alias("address"), items.alias("items"))
 
 
@@ -47,12 +47,12 @@ def parse_order_requests(log: DataFrame) -> DataFrame:
     return order_requests(log).select("seq", F.inline("items"))
 
 
-def _item_message(text: str, item_no: Column) -> Column:
-    return F.format_string(text + " for request number %d.", item_no)
+# What an item that breaks a rule is told, by the number of the rule.
+ITEM_RULES = ("Product id is missing", "Product quantity is missing", "Invalid product id", "Invalid product quantity", "Invalid product")
 
 
 def checked_items(items: DataFrame, products: DataFrame) -> DataFrame:
-    """Items with their catalog price and the first rule each breaks.
+    """Items with their catalog price and the number of the first of ITEM_RULES each breaks.
 
     When `products` carries `available_from` (the seq of the request that
     added a product), a product only exists for requests after it."""
@@ -64,16 +64,15 @@ def checked_items(items: DataFrame, products: DataFrame) -> DataFrame:
         items = items.withColumn(
             "unit_price", F.when(F.col("available_from") < F.col("seq"), F.col("unit_price"))
         ).drop("available_from")
-    n = F.col("item_no")
-    error = (
-        F.when(~F.col("id_present"), _item_message("Product id is missing", n))
-        .when(~F.col("quantity_present"), _item_message("Product quantity is missing", n))
-        .when(F.col("product_id").isNull(), _item_message("Invalid product id", n))
-        .when(F.col("quantity").isNull(), _item_message("Invalid product quantity", n))
-        .when(F.col("unit_price").isNull(), _item_message("Invalid product", n))
+    broken = (
+        F.when(~F.col("id_present"), 0)
+        .when(~F.col("quantity_present"), 1)
+        .when(F.col("product_id").isNull(), 2)
+        .when(F.col("quantity").isNull(), 3)
+        .when(F.col("unit_price").isNull(), 4)
     )
     amount = F.try_multiply(F.col("unit_price"), F.col("quantity").cast("decimal(20,0)")).cast("decimal(38,2)")
-    return items.withColumn("item_error", error).withColumn("amount", amount)
+    return items.withColumn("broken", broken).withColumn("amount", amount)
 
 
 def price_order_items(log: DataFrame, products: DataFrame) -> DataFrame:
@@ -88,19 +87,22 @@ def request_summaries(requests: DataFrame, products: DataFrame) -> DataFrame:
     item count, plus the fields placement needs. Items carry these fields along, so requests are
     read once and not joined to their own items."""
     items = checked_items(requests.select(*SENT, "address", F.inline_outer("items")), products)
-    wrong = F.col("item_no").isNotNull() & F.col("item_error").isNotNull()
+    # The first wrong item and its rule as one number, so that requests are grouped by hash, unsorted.
+    rules = len(ITEM_RULES)
     joined = items.groupBy(*SENT, "address").agg(
-        F.min(F.when(wrong, F.struct("item_no", "item_error"))).alias("_first"),
+        F.min(F.col("item_no").cast("bigint") * rules + F.col("broken")).alias("_first"),
         F.try_sum("amount").alias("total"),
         F.count("item_no").cast("int").alias("items"),
     ).withColumn("has_items", F.col("items") > 0)
+    rule = F.array(*map(F.lit, ITEM_RULES))[(F.col("_first") % rules).cast("int")]
+    item_error = F.when(F.col("_first").isNotNull(), F.format_string("%s for request number %d.", rule, F.floor(F.col("_first") / rules)))
     error = (
         F.when(~F.col("has_items"), F.lit("Field requests is missing."))
-        .when(F.col("_first").isNotNull(), F.col("_first.item_error"))
+        .when(F.col("_first").isNotNull(), item_error)
         .when(F.col("address").isNull() | (F.col("address") == F.lit("")), F.lit("Field address is missing."))
         .when(~is_valid_address(F.col("address")), F.lit("Invalid address."))
     )
-    return joined.withColumn("body_error", error).withColumn("item_error", F.col("_first.item_error")).drop("_first")
+    return joined.withColumn("body_error", error).withColumn("item_error", item_error).drop("_first")
 
 
 def validate_order_requests(log: DataFrame, products: DataFrame) -> DataFrame:
@@ -160,7 +162,8 @@ def place_orders(
 ) -> dict[str, DataFrame]:
     """Turn every order request into a new order or its first error.
 
-    Returns 'outcomes' (seq, order_id, price, error) and the rows to append:
+    Returns 'outcomes' (seq, order_id, price, error), 'born' (order_id, born_seq: the
+    request that made each order, beside the order's columns) and the rows to append:
     'orders' (CREATED, created at the request time, for the caller), 'lines'
     (one per item, repeats kept) and 'escrows' (unpaid, no courier).
     Accepted requests get order ids after the stored maximum in seq order;
@@ -184,8 +187,11 @@ def place_orders(
         accepted.select("seq", "ts", "actor", "address", "total"), [F.col("seq").asc()], "order_id", max_order + 1
     )
     numbered = numbered.withColumn("price", F.col("total").cast("decimal(18,2)"))
-    outcomes = judged.select("seq", "error").join(numbered.select("seq", "order_id", "price"), "seq", "left")
-    new_orders = numbered.select(
+    outcomes = numbered.select("seq", "order_id", "price", F.lit(None).cast("string").alias("error")).unionByName(
+        judged.where(F.col("error").isNotNull()).select("seq", "error"), allowMissingColumns=True
+    )
+    born = numbered.select(
+        F.col("seq").alias("born_seq"),
         "order_id",
         "price",
         F.lit("CREATED").alias("status"),
@@ -207,8 +213,9 @@ def place_orders(
         F.lit(False).alias("paid"),
     )
     return {
-        "outcomes": outcomes.select("seq", "order_id", "price", "error"),
-        "orders": new_orders,
+        "outcomes": outcomes,
+        "born": born,
+        "orders": born.drop("born_seq"),
         "lines": new_lines,
         "escrows": new_escrows,
         "release": s.unpersist,
