@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,8 +27,6 @@ from marketflow.session import materialize
 END = 50256
 # Bytes of text, and of subwords with two bytes each, that are worked on together.
 PIECE_BYTES, SUBWORD_BYTES = 1 << 19, 1 << 19
-# Words whose subwords a task remembers.
-KNOWN_WORDS = 50_000
 # Texts are learnt in passages of this many subwords. The first WARM_TEXTS texts train the model
 # that all tasks start from; then every passage of all texts trains it further.
 PASSAGE, WARM_TEXTS = 128, 1000
@@ -35,6 +34,8 @@ PASSAGE, WARM_TEXTS = 128, 1000
 PRIOR = 0.1
 # Rows of a weight that travel together, and groups that they are first added up in.
 ROWS, GROUPS = 4096, 64
+# Where one word's white space, other than ASCII, would meet the next one's.
+_MEETING = re.compile(r"[^\S ] [^\S ]")
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[9:14] = 32
 _LOWER[65:91] += 32
@@ -51,21 +52,28 @@ def _tokenizer(vocabulary: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def word_starts(encoding: tiktoken.Encoding) -> np.ndarray:
+    """For each subword and the end of a text, whether it begins a word."""
+    return np.array([encoding.decode_single_token_bytes(i)[:1] == b" " for i in range(END)] + [True])
+
+
+def spell(words: list[str], encoding: tiktoken.Encoding, opens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The subwords of each word after a space, one word after another, and how many each has.
+    All are encoded in one call, which gives the same as one for each unless white space meets."""
+    together = "".join(" " + word for word in words)
+    texts = [" " + word for word in words] if _MEETING.search(together) else [together]
+    ids = np.concatenate([encoding.encode_to_numpy(text) for text in texts]).astype("<u2")
+    return ids, np.diff(np.append(np.flatnonzero(np.take(opens, ids)), len(ids)))
+
+
 def _encoded(batches: Iterator[pa.RecordBatch], vocabulary: str) -> Iterator[pa.RecordBatch]:
-    encoding, known = _tokenizer(vocabulary), {}
+    encoding = _tokenizer(vocabulary)
+    opens = word_starts(encoding)
     for batch in text_pieces(batches, "text", PIECE_BYTES):
-        if len(known) > KNOWN_WORDS:
-            known.clear()
         words = find_words(batch.column("text").to_pylist(), _LOWER)
         _, first, kind = np.unique(words.hashes, return_index=True, return_inverse=True)
-        spelt = []
-        for word in words.spelt(first):
-            if word not in known:
-                known[word] = encoding.encode_ordinary(" " + word.decode())
-            spelt.append(known[word])
-        spelt.append([END])
-        sizes = np.array([len(s) for s in spelt])
-        ids = np.concatenate([np.array(s, "<u2") for s in spelt])
+        ids, sizes = spell([word.decode() for word in words.spelt(first)], encoding, opens)
+        ids, sizes = np.append(ids, np.uint16(END)), np.append(sizes, 1)
         # Every text's words, and then its end.
         kinds, bounds = np.insert(kind, words.bounds[1:], len(first)), words.bounds + np.arange(len(words.bounds))
         places = np.concatenate([[0], np.cumsum(sizes[kinds])])
@@ -186,8 +194,7 @@ def text_probability(documents: DataFrame, vocabulary: str, id_column: str = "do
     encoded = materialize(rows.mapInArrow(lambda x: _encoded(x, vocabulary), schema).withColumn("row", F.monotonically_increasing_id()))
     learnt = encoded.where("learn")
 
-    encoding = _tokenizer(vocabulary)
-    opens = np.array([encoding.decode_single_token_bytes(i)[:1] == b" " for i in range(END)] + [True])
+    opens = word_starts(_tokenizer(vocabulary))
     # Written, so that they are found once and no task needs a second Python process for them.
     keys = materialize(encoded.select("row", "learn", "subwords").mapInArrow(lambda x: _word_keys(x, opens), "row long, learn boolean, keys array<long>, times array<long>"))
     counts = materialize(key_counts(keys.where("learn")))

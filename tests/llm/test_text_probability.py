@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marketflow.llm.attention import BLOCK, Attention, frequency_tree
 from marketflow.llm.packing import VOCABULARY
-from marketflow.llm.text_probability import learn_subwords, passages, text_probability
+from marketflow.llm.text_probability import END, _tokenizer, learn_subwords, passages, spell, text_probability, word_starts
 
 STARTS = np.zeros(1, np.int64)
 
@@ -87,6 +87,17 @@ def test_counts_and_base_scores_with_odd_rows(spark):
     assert all(r.score < 0 and math.isfinite(r.score) for r in found)
 
 
+@pytest.mark.parametrize("words", [[], ["the"], ["it's", "'s", "été,", "x" * 300, "12|ab", "猫が", "<|endoftext|>"], ["mot\u00a0:", "a\u3000", "b"], ["a\u00a0", "\u00a0b", "\u3000", "\u2003\u2003", "c"]])
+def test_words_are_spelt_alike_alone_and_together(words):
+    """White space other than ASCII belongs to words, also at their ends."""
+    encoding = _tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    opens = word_starts(encoding)
+    alone = [encoding.encode_ordinary(" " + word) for word in words]
+    ids, sizes = spell(words, encoding, opens)
+    assert len(opens) == END + 1 and sizes.tolist() == [len(a) for a in alone]
+    assert ids.tolist() == [i for a in alone for i in a]
+
+
 def test_every_subword_of_every_text_is_learnt(spark, monkeypatch):
     steps = []
     monkeypatch.setattr("marketflow.llm.text_probability._train", lambda texts, model, one_in: steps.append((texts, one_in)) or model)
